@@ -52,3 +52,62 @@ def utc(spark: SparkSession) -> None:
     UTC session."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------------------------
+# The CTEs below restate the decoding, event-time and verdict rules in DuckDB SQL over the tables
+# registered as views; the per-query reference SQL beside each job builds on them.
+
+DECODED_MESSAGES_SQL = r"""
+msg_text AS (
+    SELECT *, TRY(decode(value)) AS _txt FROM sensor_messages
+),
+msg_json AS (
+    SELECT *, CASE WHEN TRY(json_type(_txt)) = 'OBJECT' THEN TRY(CAST(_txt AS JSON)) END AS _j
+    FROM msg_text
+),
+decoded AS (
+    SELECT
+        topic, "partition", "offset", value,
+        CASE WHEN TRY(json_type(_j, '$.batch_id')) IN ('VARCHAR', 'UBIGINT', 'BIGINT')
+             THEN _j ->> '$.batch_id' END AS batch_id,
+        CASE WHEN TRY(json_type(_j, '$.city')) = 'VARCHAR' THEN _j ->> '$.city' END AS city,
+        CASE WHEN TRY(json_type(_j, '$.temperature')) IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+             THEN CAST(_j ->> '$.temperature' AS DOUBLE) END AS temperature,
+        CASE WHEN TRY(json_type(_j, '$.timestamp')) = 'VARCHAR' THEN _j ->> '$.timestamp' END AS ts_text,
+        "timestamp" AT TIME ZONE 'UTC' AS kafka_timestamp
+    FROM msg_json
+),
+timed AS (
+    SELECT *,
+        CASE WHEN regexp_full_match(ts_text,
+                 '\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?)?')
+             THEN TRY_CAST(ts_text AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS event_time
+    FROM decoded
+),
+labelled AS (
+    SELECT *,
+        CASE WHEN temperature > 40 THEN 'HIGH_TEMP' WHEN temperature < -30 THEN 'LOW_TEMP'
+             ELSE 'NORMAL' END AS anomaly_type,
+        coalesce(temperature > 40 OR temperature < -30, false) AS is_anomaly
+    FROM timed
+),
+distinct_labelled AS (
+    SELECT * FROM labelled QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1
+)"""
+
+# One-decimal text of a temperature as the descriptions print it.
+ONE_DECIMAL_SQL = r"""CASE WHEN isnan({t}) THEN 'NaN' WHEN {t} = 'Infinity'::DOUBLE THEN 'Infinity'
+    WHEN {t} = '-Infinity'::DOUBLE THEN '-Infinity' ELSE CAST(round({t}, 1) AS VARCHAR) END"""
+
+LANDED_TIMED_SQL = r"""
+landed AS (
+    SELECT *,
+        CASE WHEN regexp_full_match("timestamp",
+                 '\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?)?')
+             THEN TRY_CAST("timestamp" AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS event_time,
+        CASE WHEN temperature > 40 THEN 'HIGH_TEMP' WHEN temperature < -30 THEN 'LOW_TEMP'
+             ELSE 'NORMAL' END AS anomaly_type,
+        coalesce(temperature > 40 OR temperature < -30, false) AS is_anomaly
+    FROM sensor_readings
+)"""

@@ -14,7 +14,9 @@ from sensorwatch.operators import detection as D
 from sensorwatch.operators.messages import (
     decode_readings, encode_readings, with_event_time, with_processing_time,
 )
-from sensorwatch.plans.common import landed_timed, utc
+from sensorwatch.plans.common import (
+    DECODED_MESSAGES_SQL, LANDED_TIMED_SQL, ONE_DECIMAL_SQL, landed_timed, utc,
+)
 from sensorwatch.session import run_folder
 from sensorwatch.sources import tables
 
@@ -220,3 +222,78 @@ def daily_partitioned_archive(spark: SparkSession, tables_dir: str, out_dir: str
     back = spark.read.parquet(out_dir)
     return back.select(F.col("event_date").cast("date"), "batch_id", "city", "temperature", "timestamp",
                        "kafka_timestamp", "anomaly_type", "is_anomaly", "anomaly_details")
+
+
+# Reference SQL (DuckDB) for the jobs above ------------------------------------------------------
+
+DECODED_READINGS_SQL = f"""WITH {DECODED_MESSAGES_SQL}
+SELECT batch_id, city, temperature, ts_text AS "timestamp", kafka_timestamp FROM decoded"""
+
+TIMED_READINGS_SQL = f"""WITH {DECODED_MESSAGES_SQL}
+SELECT batch_id, city, temperature, event_time AS "timestamp", kafka_timestamp FROM timed"""
+
+LANDED_VERDICTS_SQL = """SELECT source_file, line_no, batch_id, city, temperature, "timestamp",
+    CASE WHEN temperature > 40 THEN 'HIGH_TEMP' WHEN temperature < -30 THEN 'LOW_TEMP' ELSE 'NORMAL' END
+        AS anomaly_type
+FROM sensor_readings"""
+
+LANDED_FLAGS_SQL = f"""SELECT *, anomaly_type <> 'NORMAL' AS is_anomaly FROM ({LANDED_VERDICTS_SQL})"""
+
+LANDED_DESCRIPTIONS_SQL = f"""SELECT *,
+    CASE anomaly_type WHEN 'HIGH_TEMP' THEN 'Very hot: ' || {ONE_DECIMAL_SQL.format(t='temperature')} || '°C'
+        WHEN 'LOW_TEMP' THEN 'Very cold: ' || {ONE_DECIMAL_SQL.format(t='temperature')} || '°C'
+        ELSE 'Normal reading' END AS anomaly_details
+FROM ({LANDED_VERDICTS_SQL})"""
+
+LANDED_LABELLED_SQL = f"""WITH {LANDED_TIMED_SQL}
+SELECT source_file, line_no, batch_id, city, temperature, event_time AS "timestamp", anomaly_type,
+    is_anomaly,
+    CASE anomaly_type WHEN 'HIGH_TEMP' THEN 'Very hot: ' || {ONE_DECIMAL_SQL.format(t='temperature')} || '°C'
+        WHEN 'LOW_TEMP' THEN 'Very cold: ' || {ONE_DECIMAL_SQL.format(t='temperature')} || '°C'
+        ELSE 'Normal reading' END AS anomaly_details
+FROM landed"""
+
+LANDED_ANOMALIES_SQL = f"""SELECT * FROM ({LANDED_LABELLED_SQL}) WHERE is_anomaly"""
+
+_MESSAGE_REASON = r"""CASE
+    WHEN batch_id IS NULL AND city IS NULL AND temperature IS NULL AND ts_text IS NULL THEN 'unparseable'
+    WHEN city IS NULL OR regexp_replace(city, '^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$', '', 'g') = ''
+        THEN 'missing_city'
+    WHEN temperature IS NULL THEN 'missing_temperature'
+    WHEN isnan(temperature) OR isinf(temperature) THEN 'bad_temperature'
+    WHEN event_time IS NULL THEN 'bad_timestamp' END"""
+
+QUARANTINED_MESSAGES_SQL = f"""WITH {DECODED_MESSAGES_SQL}
+SELECT "partition", "offset", kafka_timestamp, reason, value
+FROM (SELECT *, {_MESSAGE_REASON} AS reason FROM timed) WHERE reason IS NOT NULL"""
+
+DECODE_OUTCOMES_SQL = f"""WITH {DECODED_MESSAGES_SQL}
+SELECT "partition", coalesce({_MESSAGE_REASON}, 'ok') AS reason, count(*) AS n_records
+FROM timed GROUP BY ALL"""
+
+QUARANTINED_LINES_SQL = r"""SELECT source_file, line_no, reason, batch_id, city, temperature, "timestamp" FROM (
+    SELECT *, CASE
+        WHEN city IS NULL OR regexp_replace(city, '^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$', '', 'g') = ''
+            THEN 'missing_city'
+        WHEN temperature IS NULL THEN 'missing_temperature'
+        WHEN isnan(temperature) OR isinf(temperature) THEN 'bad_temperature'
+        WHEN NOT coalesce(regexp_full_match("timestamp",
+                 '\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?)?'), false)
+             OR TRY_CAST("timestamp" AS TIMESTAMPTZ) IS NULL THEN 'bad_timestamp'
+        WHEN batch_id IS NULL OR NOT regexp_full_match(batch_id, '[0-9]+') THEN 'bad_batch_id' END AS reason
+    FROM sensor_readings) WHERE reason IS NOT NULL"""
+
+UNIFIED_READINGS_SQL = f"""WITH {DECODED_MESSAGES_SQL}, {LANDED_TIMED_SQL}
+SELECT 'message' AS source, CAST("partition" AS VARCHAR) || ':' || CAST("offset" AS VARCHAR) AS origin,
+    batch_id, city, temperature, event_time AS "timestamp", anomaly_type, is_anomaly FROM labelled
+UNION ALL
+SELECT 'file', source_file || ':' || CAST(line_no AS VARCHAR), batch_id, city, temperature, event_time,
+    anomaly_type, is_anomaly FROM landed"""
+
+REPLAYED_RECORDS_SQL = f"""WITH {DECODED_MESSAGES_SQL}
+SELECT "partition", "offset", kafka_timestamp, batch_id, city, temperature, event_time AS "timestamp",
+    anomaly_type, is_anomaly,
+    CASE anomaly_type WHEN 'HIGH_TEMP' THEN 'Very hot: ' || {ONE_DECIMAL_SQL.format(t='temperature')} || '°C'
+        WHEN 'LOW_TEMP' THEN 'Very cold: ' || {ONE_DECIMAL_SQL.format(t='temperature')} || '°C'
+        ELSE 'Normal reading' END AS anomaly_details
+FROM labelled"""
