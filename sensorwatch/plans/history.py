@@ -10,8 +10,9 @@ from sensorwatch.functions.cities import fold_city
 from sensorwatch.functions.readings import is_finite
 from sensorwatch.operators.messages import decode_readings
 from sensorwatch.operators.windows import window_stats as _window_stats
+from sensorwatch.functions.readings import event_time
 from sensorwatch.plans.common import (
-    decoded, labelled, labelled_distinct, landed_timed, timed, utc,
+    DECODED_MESSAGES_SQL, decoded, labelled, labelled_distinct, landed_timed, timed, utc,
 )
 from sensorwatch.sources import tables
 
@@ -90,7 +91,6 @@ def top_extremes_per_city(spark: SparkSession, tables_dir: str, k: int = 10) ->
         "city", "temperature", F.col("timestamp").alias("ts_text"), "batch_id")
     w = Window.partitionBy("city").orderBy(F.col("temperature").desc())
     ranked = rows.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= k)
-    from sensorwatch.functions.readings import event_time
     return ranked.select("city", F.col("rank").cast("int"), "temperature",
                          event_time(F.col("ts_text")).alias("timestamp"), "batch_id")
 
@@ -181,3 +181,96 @@ def city_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = Window.partitionBy("city_norm")
     return (folded.withColumn("n_spellings", F.count(F.lit(1)).over(w))
             .where(F.col("n_spellings") >= 2).select("city_norm", "city_raw", "n_readings"))
+
+
+# Reference SQL (DuckDB) for the reports above ---------------------------------------------------
+
+CITY_VERDICT_COUNTS_SQL = f"""WITH {DECODED_MESSAGES_SQL}
+SELECT city, anomaly_type, count(*) AS n_readings FROM labelled GROUP BY ALL"""
+
+DAILY_ANOMALY_SHARE_SQL = f"""WITH {DECODED_MESSAGES_SQL}
+SELECT CAST(event_time AS DATE) AS day, city, count(*) AS n_readings,
+    count(*) FILTER (WHERE is_anomaly) AS n_anomalies,
+    count(*) FILTER (WHERE is_anomaly) / count(*) AS anomaly_share
+FROM labelled WHERE event_time IS NOT NULL GROUP BY ALL"""
+
+_WINDOW_SQL = """WITH {ctes}
+SELECT time_bucket(INTERVAL '{width}', event_time) AS window_start,
+    time_bucket(INTERVAL '{width}', event_time) + INTERVAL '{width}' AS window_end, city,
+    count(*) AS n_readings, count(*) FILTER (WHERE is_anomaly) AS n_anomalies,
+    min(temperature) AS min_temperature, max(temperature) AS max_temperature,
+    avg(temperature) AS avg_temperature
+FROM labelled WHERE event_time IS NOT NULL GROUP BY ALL"""
+
+WINDOW_STATS_SQL = _WINDOW_SQL.format(ctes=DECODED_MESSAGES_SQL, width="30 seconds")
+HOURLY_CITY_STATS_SQL = _WINDOW_SQL.format(ctes=DECODED_MESSAGES_SQL, width="1 hour")
+
+SLIDING_WINDOW_STATS_SQL = f"""WITH {DECODED_MESSAGES_SQL},
+starts AS (
+    SELECT *, unnest(generate_series(0, 4)) AS k FROM labelled WHERE event_time IS NOT NULL
+)
+SELECT time_bucket(INTERVAL '1 minute', event_time) - k * INTERVAL '1 minute' AS window_start,
+    time_bucket(INTERVAL '1 minute', event_time) - k * INTERVAL '1 minute' + INTERVAL '5 minutes'
+        AS window_end, city,
+    count(*) AS n_readings, count(*) FILTER (WHERE is_anomaly) AS n_anomalies,
+    avg(temperature) AS avg_temperature
+FROM starts GROUP BY ALL"""
+
+DISTINCT_READINGS_SQL = f"""WITH {DECODED_MESSAGES_SQL}
+SELECT batch_id, city, temperature, ts_text AS "timestamp", min(kafka_timestamp) AS first_kafka_timestamp,
+    count(*) AS n_records
+FROM decoded
+WHERE batch_id IS NOT NULL OR city IS NOT NULL OR temperature IS NOT NULL OR ts_text IS NOT NULL
+GROUP BY ALL"""
+
+LATEST_READING_SQL = f"""WITH {DECODED_MESSAGES_SQL}
+SELECT city, event_time AS "timestamp", kafka_timestamp, temperature, anomaly_type, batch_id
+FROM labelled WHERE city IS NOT NULL AND event_time IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY city
+    ORDER BY event_time DESC, kafka_timestamp DESC, "partition" DESC, "offset" DESC) = 1"""
+
+ROUND_COMPLETENESS_SQL = f"""WITH {DECODED_MESSAGES_SQL}
+SELECT date_trunc('hour', event_time) AS hour, batch_id, count(DISTINCT city) AS n_cities,
+    count(*) AS n_readings
+FROM timed WHERE batch_id IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL"""
+
+TEMPERATURE_HISTOGRAM_SQL = f"""WITH {DECODED_MESSAGES_SQL}
+SELECT city, CAST(floor(temperature) AS DOUBLE) AS bin_low, count(*) AS n_readings
+FROM decoded WHERE city IS NOT NULL AND temperature IS NOT NULL AND NOT isnan(temperature)
+    AND NOT isinf(temperature)
+GROUP BY ALL"""
+
+FIRST_ANOMALY_PER_HOUR_SQL = f"""WITH {DECODED_MESSAGES_SQL}
+SELECT city, hour_start, event_time AS "timestamp", temperature, anomaly_type, n_anomalies FROM (
+    SELECT *, date_trunc('hour', event_time) AS hour_start,
+        count(*) OVER (PARTITION BY city, date_trunc('hour', event_time)) AS n_anomalies,
+        row_number() OVER (PARTITION BY city, date_trunc('hour', event_time)
+            ORDER BY event_time, kafka_timestamp, "partition", "offset") AS rn
+    FROM distinct_labelled WHERE is_anomaly AND city IS NOT NULL AND event_time IS NOT NULL)
+WHERE rn = 1"""
+
+TOP_ANOMALOUS_CITIES_SQL = f"""WITH {DECODED_MESSAGES_SQL},
+per_city AS (
+    SELECT CAST(event_time AS DATE) AS event_date, city,
+        count(*) FILTER (WHERE is_anomaly) AS n_anomalies, count(*) AS n_readings
+    FROM distinct_labelled WHERE city IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL
+)
+SELECT event_date, rank, city, n_anomalies, n_readings FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY event_date
+        ORDER BY n_anomalies DESC, encode(city)) AS INTEGER) AS rank
+    FROM per_city WHERE n_anomalies > 0)
+WHERE rank <= 10"""
+
+TOP_EXTREMES_SQL = f"""WITH {DECODED_MESSAGES_SQL},
+readings AS (
+    SELECT batch_id, city, temperature, ts_text FROM decoded
+    WHERE city IS NOT NULL AND temperature IS NOT NULL AND NOT isnan(temperature) AND NOT isinf(temperature)
+    GROUP BY ALL
+)
+SELECT city, rank, temperature,
+    CASE WHEN regexp_full_match(ts_text,
+             '\\d{{4}}-\\d{{2}}-\\d{{2}}(T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?(Z|[+-]\\d{{2}}:\\d{{2}})?)?')
+         THEN TRY_CAST(ts_text AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS "timestamp",
+    batch_id
+FROM (SELECT *, CAST(rank() OVER (PARTITION BY city ORDER BY temperature DESC) AS INTEGER) AS rank FROM readings)
+WHERE rank <= 10"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorwatch.functions import readings as R
+from sensorwatch.plans.common import ONE_DECIMAL_SQL
 from sensorwatch.sources import tables
 
 # Profiles are configuration; a larger table would be joined instead of inlined.
@@ -48,3 +49,21 @@ def classify_by_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         "anomaly_details", R.describe("anomaly_type", "temperature", F.col("unit")))
     return judged.select("source_file", "line_no", "profile", "temperature", "anomaly_type", "is_anomaly",
                          "anomaly_details")
+
+
+# Reference SQL (DuckDB) for the jobs above ------------------------------------------------------
+
+_PROFILE_VERDICT = """CASE WHEN r.temperature > p.high_threshold THEN 'HIGH_TEMP'
+    WHEN r.temperature < p.low_threshold THEN 'LOW_TEMP' ELSE 'NORMAL' END"""
+
+PROFILE_CLASS_COUNTS_SQL = f"""SELECT p.profile, {_PROFILE_VERDICT} AS anomaly_type, count(*) AS n_readings
+FROM sensor_readings r, threshold_profiles p GROUP BY ALL"""
+
+_ONE_DECIMAL = ONE_DECIMAL_SQL.format(t="temperature")
+
+PROFILE_LABELS_SQL = f"""SELECT source_file, line_no, profile, temperature, anomaly_type,
+    anomaly_type <> 'NORMAL' AS is_anomaly,
+    CASE anomaly_type WHEN 'HIGH_TEMP' THEN 'Very hot: ' || {_ONE_DECIMAL} || unit
+        WHEN 'LOW_TEMP' THEN 'Very cold: ' || {_ONE_DECIMAL} || unit ELSE 'Normal reading' END AS anomaly_details
+FROM (SELECT r.source_file, r.line_no, p.profile, r.temperature, p.unit, {_PROFILE_VERDICT} AS anomaly_type
+      FROM sensor_readings r, threshold_profiles p)"""

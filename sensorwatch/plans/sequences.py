@@ -11,7 +11,7 @@ from sensorwatch.functions.readings import seconds_between
 from sensorwatch.operators.sequence import (
     CHUNK, HOME, chunk_window, previous_values, sequence_positions, with_lookback,
 )
-from sensorwatch.plans.common import labelled, labelled_distinct, utc
+from sensorwatch.plans.common import DECODED_MESSAGES_SQL, labelled, labelled_distinct, utc
 
 ORDER = ["timestamp", "kafka_timestamp", "partition", "offset"]
 # Rows of one city are numbered in pieces of this many seconds of event time.
@@ -100,3 +100,51 @@ def anomaly_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 12
     return sessions.select("city", "session_start",
                            (F.col("last") + F.make_interval(secs=F.lit(gap_seconds))).alias("session_end"),
                            "n_anomalies", "n_high")
+
+
+# Reference SQL (DuckDB) for the reports above: the same rules with per-city windows -------------
+
+_ORDERED = f"""WITH {DECODED_MESSAGES_SQL},
+ordered AS (
+    SELECT *, row_number() OVER w AS pos,
+        sum(CAST(is_anomaly AS INTEGER)) OVER (w ROWS UNBOUNDED PRECEDING) AS n_anom,
+        lag(event_time) OVER w AS prev_time, lag(anomaly_type) OVER w AS prev_type,
+        avg(temperature) OVER (w ROWS 11 PRECEDING) AS rolling_avg,
+        count(*) OVER (w ROWS 11 PRECEDING) AS n_window
+    FROM distinct_labelled WHERE city IS NOT NULL AND event_time IS NOT NULL
+    WINDOW w AS (PARTITION BY city ORDER BY event_time, kafka_timestamp, "partition", "offset")
+)"""
+
+STREAKS_SQL = _ORDERED + """
+SELECT city, min(event_time) AS streak_start, max(event_time) AS streak_end, count(*) AS n_readings,
+    count(*) FILTER (WHERE anomaly_type = 'HIGH_TEMP') AS n_high
+FROM ordered WHERE is_anomaly GROUP BY city, pos - n_anom HAVING count(*) >= 3"""
+
+ROLLING_MEAN_SQL = _ORDERED + """
+SELECT "partition", "offset", city, event_time AS "timestamp", temperature, rolling_avg,
+    CAST(n_window AS INTEGER) AS n_window
+FROM ordered"""
+
+REPORTING_GAPS_SQL = _ORDERED + """
+SELECT city, prev_time AS gap_start, event_time AS gap_end,
+    (epoch_us(event_time) - epoch_us(prev_time)) / 1e6 AS gap_seconds
+FROM ordered WHERE (epoch_us(event_time) - epoch_us(prev_time)) / 1e6 > 3600"""
+
+TRANSITIONS_SQL = _ORDERED + """
+SELECT city, prev_type AS from_type, anomaly_type AS to_type, count(*) AS n_transitions
+FROM ordered WHERE prev_type IS NOT NULL AND prev_type <> anomaly_type GROUP BY ALL"""
+
+SESSIONS_SQL = f"""WITH {DECODED_MESSAGES_SQL},
+anomalies AS (
+    SELECT *, lag(event_time) OVER (PARTITION BY city ORDER BY event_time) AS prev_time
+    FROM labelled WHERE is_anomaly AND city IS NOT NULL AND event_time IS NOT NULL
+),
+numbered AS (
+    SELECT *, sum(CASE WHEN prev_time IS NULL OR event_time - prev_time > INTERVAL '2 minutes'
+                       THEN 1 ELSE 0 END)
+              OVER (PARTITION BY city ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS session
+    FROM anomalies
+)
+SELECT city, min(event_time) AS session_start, max(event_time) + INTERVAL '2 minutes' AS session_end,
+    count(*) AS n_anomalies, count(*) FILTER (WHERE anomaly_type = 'HIGH_TEMP') AS n_high
+FROM numbered GROUP BY city, session"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sensorwatch.functions.readings import is_finite
 from sensorwatch.operators.messages import decode_readings
 from sensorwatch.operators.quantiles import nearest_rank_percentiles
-from sensorwatch.plans.common import decoded, distinct_records, timed, utc
+from sensorwatch.plans.common import DECODED_MESSAGES_SQL, decoded, distinct_records, timed, utc
 from sensorwatch.session import checkpoint_root
 from sensorwatch.sources import tables
 
@@ -180,3 +180,39 @@ def mixture_share_estimate(spark: SparkSession, tables_dir: str, rounds: int = 2
         F.col("w_cold").alias("share_cold"),
         F.col("mu_normal").alias("mean_normal"), F.col("mu_hot").alias("mean_hot"),
         F.col("mu_cold").alias("mean_cold"))
+
+
+# Reference SQL (DuckDB) for the exact statistics above -----------------------------------------
+
+EXACT_PERCENTILES_SQL = f"""WITH {DECODED_MESSAGES_SQL},
+vals AS (
+    SELECT city, temperature FROM distinct_labelled
+    WHERE city IS NOT NULL AND temperature IS NOT NULL AND NOT isnan(temperature) AND NOT isinf(temperature)
+),
+ranked AS (
+    SELECT city, temperature, row_number() OVER (PARTITION BY city ORDER BY temperature) AS r,
+        count(*) OVER (PARTITION BY city) AS n
+    FROM vals
+)
+SELECT city, max(n) AS n_readings,
+    min(temperature) FILTER (WHERE r >= greatest(1, ceil(n * 0.5))) AS p50,
+    min(temperature) FILTER (WHERE r >= greatest(1, (n * 900 + 999) // 1000)) AS p90,
+    min(temperature) FILTER (WHERE r >= greatest(1, (n * 990 + 999) // 1000)) AS p99
+FROM ranked GROUP BY city"""
+
+ZSCORE_OUTLIERS_SQL = f"""WITH {DECODED_MESSAGES_SQL},
+vals AS (
+    SELECT "partition", "offset", city, temperature FROM distinct_labelled
+    WHERE city IS NOT NULL AND temperature IS NOT NULL AND NOT isnan(temperature) AND NOT isinf(temperature)
+),
+stats AS (
+    SELECT city, avg(temperature) AS m, stddev_samp(temperature) AS sd, count(*) AS n FROM vals GROUP BY city
+)
+SELECT "partition", "offset", city, temperature, (temperature - m) / sd AS z
+FROM vals JOIN stats USING (city)
+WHERE n >= 2 AND sd > 0 AND abs((temperature - m) / sd) > 3"""
+
+HEAVY_CITIES_SQL = f"""WITH {DECODED_MESSAGES_SQL},
+per_city AS (SELECT city, count(*) AS est_readings FROM decoded WHERE city IS NOT NULL GROUP BY city)
+SELECT city, est_readings FROM per_city
+WHERE est_readings >= 0.01 * (SELECT sum(est_readings) FROM per_city)"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sensorwatch import schema as S
 from sensorwatch.functions.readings import seconds_between
-from sensorwatch.plans.common import timed, utc
+from sensorwatch.plans.common import DECODED_MESSAGES_SQL, timed, utc
 from sensorwatch.sources import tables
 
 # Offsets of one partition are examined in blocks of this many offsets.
@@ -110,3 +110,40 @@ def late_window_drops(spark: SparkSession, tables_dir: str, duration: str = S.WI
     return dropped.select("partition", "offset", "city", "timestamp", "kafka_timestamp",
                           F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                           "watermark")
+
+
+# Reference SQL (DuckDB) for the reports above ---------------------------------------------------
+
+PARTITION_SUMMARY_SQL = """SELECT "partition", count(*) AS n_rows, count(DISTINCT "offset") AS n_offsets,
+    min("offset") AS min_offset, max("offset") AS max_offset,
+    min("timestamp") AT TIME ZONE 'UTC' AS min_timestamp, max("timestamp") AT TIME ZONE 'UTC' AS max_timestamp
+FROM sensor_messages GROUP BY ALL"""
+
+REREAD_RECORDS_SQL = """SELECT "partition", "offset", count(*) AS n_copies FROM sensor_messages
+GROUP BY ALL HAVING count(*) > 1"""
+
+OFFSET_GAPS_SQL = """SELECT "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS n_missing
+FROM (SELECT "partition", "offset", lead("offset") OVER (PARTITION BY "partition" ORDER BY "offset") AS nxt
+      FROM (SELECT DISTINCT "partition", "offset" FROM sensor_messages))
+WHERE nxt > "offset" + 1"""
+
+INGEST_RATE_SQL = """SELECT "partition", date_trunc('minute', "timestamp" AT TIME ZONE 'UTC') AS minute,
+    count(*) AS n_records, CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS n_bytes
+FROM sensor_messages GROUP BY ALL"""
+
+LATE_ARRIVALS_SQL = f"""WITH {DECODED_MESSAGES_SQL}
+SELECT "partition", "offset", city, event_time AS "timestamp", kafka_timestamp,
+    (epoch_us(kafka_timestamp) - epoch_us(event_time)) / 1e6 AS lag_seconds
+FROM timed WHERE (epoch_us(kafka_timestamp) - epoch_us(event_time)) / 1e6 > 60"""
+
+EVENT_LAG_SQL = f"""WITH {DECODED_MESSAGES_SQL},
+lags AS (SELECT kafka_timestamp, (epoch_us(kafka_timestamp) - epoch_us(event_time)) / 1e6 AS lag
+         FROM timed WHERE event_time IS NOT NULL)
+SELECT date_trunc('hour', kafka_timestamp) AS hour, count(*) AS n_records,
+    count(*) FILTER (WHERE lag > 60) AS n_late, count(*) FILTER (WHERE lag < 0) AS n_ahead,
+    max(lag) AS max_lag_seconds, avg(lag) AS avg_lag_seconds
+FROM lags GROUP BY ALL"""
+
+TWICE_LOADED_SQL = """SELECT source_file, count(*) AS n_lines, sum(c) AS n_rows FROM (
+    SELECT source_file, line_no, count(*) AS c FROM sensor_readings GROUP BY ALL)
+GROUP BY source_file HAVING max(c) > 1"""

@@ -7,6 +7,11 @@ import os
 import pytest
 
 from sensorwatch.plans import detection as det
+from sensorwatch.plans import history as hist
+from sensorwatch.plans import profiles as prof
+from sensorwatch.plans import sequences as seq
+from sensorwatch.plans import statistics as stat
+from sensorwatch.plans import topic_health as th
 from tests.conftest import assert_same_rows, data_root
 
 CASES = {
@@ -22,13 +27,38 @@ CASES = {
     "validate_landed_readings": (det.validate_landed_readings, det.QUARANTINED_LINES_SQL),
     "unified_readings": (det.unified_readings, det.UNIFIED_READINGS_SQL),
     "replay_offset_range": (det.replay_offset_range, det.REPLAYED_RECORDS_SQL),
+    "anomaly_counts_by_city": (hist.anomaly_counts_by_city, hist.CITY_VERDICT_COUNTS_SQL),
+    "daily_anomaly_share": (hist.daily_anomaly_share, hist.DAILY_ANOMALY_SHARE_SQL),
+    "window_stats": (hist.window_stats, hist.WINDOW_STATS_SQL),
+    "hourly_city_stats": (hist.hourly_city_stats, hist.HOURLY_CITY_STATS_SQL),
+    "sliding_window_stats": (hist.sliding_window_stats, hist.SLIDING_WINDOW_STATS_SQL),
+    "dedupe_resent_readings": (hist.dedupe_resent_readings, hist.DISTINCT_READINGS_SQL),
+    "latest_reading_per_city": (hist.latest_reading_per_city, hist.LATEST_READING_SQL),
+    "round_completeness": (hist.round_completeness, hist.ROUND_COMPLETENESS_SQL),
+    "temperature_histogram": (hist.temperature_histogram, hist.TEMPERATURE_HISTOGRAM_SQL),
+    "first_anomaly_per_city_hour": (hist.first_anomaly_per_city_hour, hist.FIRST_ANOMALY_PER_HOUR_SQL),
+    "top_anomalous_cities_daily": (hist.top_anomalous_cities_daily, hist.TOP_ANOMALOUS_CITIES_SQL),
+    "top_extremes_per_city": (hist.top_extremes_per_city, hist.TOP_EXTREMES_SQL),
+    "anomaly_streaks": (seq.anomaly_streaks, seq.STREAKS_SQL),
+    "rolling_city_mean": (seq.rolling_city_mean, seq.ROLLING_MEAN_SQL),
+    "city_reporting_gaps": (seq.city_reporting_gaps, seq.REPORTING_GAPS_SQL),
+    "anomaly_transitions": (seq.anomaly_transitions, seq.TRANSITIONS_SQL),
+    "anomaly_sessions": (seq.anomaly_sessions, seq.SESSIONS_SQL),
+    "exact_city_percentiles": (stat.exact_city_percentiles, stat.EXACT_PERCENTILES_SQL),
+    "city_zscore_outliers": (stat.city_zscore_outliers, stat.ZSCORE_OUTLIERS_SQL),
+    "approx_heavy_cities": (stat.approx_heavy_cities, stat.HEAVY_CITIES_SQL),
+    "partition_offset_summary": (th.partition_offset_summary, th.PARTITION_SUMMARY_SQL),
+    "reread_records": (th.reread_records, th.REREAD_RECORDS_SQL),
+    "offset_gaps": (th.offset_gaps, th.OFFSET_GAPS_SQL),
+    "ingest_rate_per_minute": (th.ingest_rate_per_minute, th.INGEST_RATE_SQL),
+    "late_arrivals": (th.late_arrivals, th.LATE_ARRIVALS_SQL),
+    "event_lag_by_hour": (th.event_lag_by_hour, th.EVENT_LAG_SQL),
+    "twice_loaded_files": (th.twice_loaded_files, th.TWICE_LOADED_SQL),
+    "profile_class_counts": (prof.profile_class_counts, prof.PROFILE_CLASS_COUNTS_SQL),
+    "classify_by_profile": (prof.classify_by_profile, prof.PROFILE_LABELS_SQL),
 }
 
 
-def register(name, job, sql):
-    CASES[name] = (job, sql)
-
-
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, name, scale):
