@@ -89,10 +89,11 @@ def anomaly_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 12
     rows = labelled(spark, tables_dir).where(
         F.col("is_anomaly") & F.col("city").isNotNull() & F.col("timestamp").isNotNull())
     with_prev = previous_values(rows, ["city"], ORDER, _bucket(bucket_seconds), ["timestamp"], chunk)
-    starts = with_prev.drop("_pos").withColumn(
+    # Copies of a record tie on every order column; the second numbering follows the first.
+    starts = with_prev.withColumnRenamed("_pos", "_first_pos").withColumn(
         "is_start", F.col("prev_timestamp").isNull()
         | (seconds_between("timestamp", "prev_timestamp") > F.lit(float(gap_seconds))))
-    numbered = sequence_positions(starts, ["city"], ORDER, _bucket(bucket_seconds), counts=["is_start"])
+    numbered = sequence_positions(starts, ["city"], ["_first_pos"], _bucket(bucket_seconds), counts=["is_start"])
     sessions = numbered.groupBy("city", "_cum_is_start").agg(
         F.min("timestamp").alias("session_start"), F.max("timestamp").alias("last"),
         F.count(F.lit(1)).alias("n_anomalies"),

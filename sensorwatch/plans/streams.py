@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from sensorwatch import schema as S
 from sensorwatch.operators.detection import detect, label
 from sensorwatch.operators.messages import with_event_time
-from sensorwatch.plans.common import utc
+from sensorwatch.plans.common import DECODED_MESSAGES_SQL, utc
+from sensorwatch.plans.history import LATEST_READING_SQL
 from sensorwatch.session import run_folder
 from sensorwatch.sources.landing import read_landing
 from sensorwatch.sources.messages import read_message_folder
@@ -201,3 +202,32 @@ def landing_stream(spark: SparkSession, landing_dir: str, work_dir: str | None =
                             os.path.join(chk, "anomalies"), trigger),
     ])
     return spark.read.parquet(readings).select(*LANDED_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the drained streams above ------------------------------------------
+
+_CLOSED_WINDOWS = """WITH {ctes}
+SELECT * FROM (
+    SELECT time_bucket(INTERVAL '{width}', event_time) AS window_start,
+        time_bucket(INTERVAL '{width}', event_time) + INTERVAL '{width}' AS window_end, city,
+        count(*) AS n_readings, count(*) FILTER (WHERE is_anomaly) AS n_anomalies,
+        min(temperature) AS min_temperature, max(temperature) AS max_temperature,
+        avg(temperature) AS avg_temperature
+    FROM labelled WHERE event_time IS NOT NULL GROUP BY ALL)
+WHERE window_end <= (SELECT date_trunc('millisecond', max(event_time)) - INTERVAL '1 minute' FROM timed)"""
+
+CLOSED_WINDOW_STATS_SQL = _CLOSED_WINDOWS.format(ctes=DECODED_MESSAGES_SQL, width="30 seconds")
+CLOSED_HOURLY_STATS_SQL = _CLOSED_WINDOWS.format(ctes=DECODED_MESSAGES_SQL, width="1 hour")
+
+RUNNING_TOTALS_SQL = f"""WITH {DECODED_MESSAGES_SQL}
+SELECT city, anomaly_type, count(*) AS n_anomalies FROM labelled WHERE is_anomaly GROUP BY ALL"""
+
+CITY_STATUS_SQL = LATEST_READING_SQL
+
+DAILY_STATS_SQL = f"""WITH {DECODED_MESSAGES_SQL}
+SELECT city, CAST(event_time AS DATE) AS event_date, count(*) AS n_readings,
+    count(*) FILTER (WHERE is_anomaly) AS n_anomalies, min(temperature) AS min_temperature,
+    max(temperature) AS max_temperature
+FROM distinct_labelled WHERE city IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL"""
+
+RAW_RECORDS_SQL = """SELECT value, "timestamp" AT TIME ZONE 'UTC' AS "timestamp" FROM sensor_messages"""
