@@ -19,11 +19,12 @@ def decode_readings(messages: DataFrame, value: str = "value", record_time: str
     Returns batch_id, city, temperature, timestamp (event time, still text) and kafka_timestamp (the
     record time), followed by any ``keep`` columns of the record (such as partition and offset).
     """
-    parsed = R.payload(value)
-    cols = [parsed.getField(f).alias(f) for f in READING_FIELDS]
-    cols.append(F.col(record_time).alias("kafka_timestamp"))
-    cols.extend(F.col(k) for k in keep)
-    return messages.select(*cols)
+    # The payload is parsed once per record inside a generator: filters on the decoded fields
+    # then stay above it instead of being pushed down with a second copy of the parse, and the
+    # parse is not split into one pass per field.
+    parsed = F.inline(F.array(R.payload(value)))
+    extra = [F.col(record_time).alias("kafka_timestamp")] + [F.col(k) for k in keep]
+    return messages.select(parsed, *extra)
 
 
 def with_event_time(df: DataFrame, column: str = "timestamp", keep_text_as: str | None = None) -> DataFrame:

@@ -13,7 +13,19 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one stored table; Spark prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    return spread(spark.read.parquet(table_path(tables_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    A table stored as one large row group is read by a single task, and decoding JSON payloads
+    would then run on one core. Large tables split into many scan tasks and are left unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:

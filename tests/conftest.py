@@ -78,9 +78,25 @@ def duckdb_rows(tables_dir: str, sql: str) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall())
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    return a == b
+
+
 def assert_same_rows(df, tables_dir: str, sql: str) -> None:
+    """Same multiset of rows; floats that differ only by summation order still match."""
     got, want = rows_of(df), duckdb_rows(tables_dir, sql)
     missing, extra = want - got, got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
-        f"missing e.g. {list(missing)[:3]}; extra e.g. {list(extra)[:3]}")
+    extra_rows = list(extra.elements())
+    unmatched = []
+    for row in missing.elements():
+        for i, cand in enumerate(extra_rows):
+            if len(cand) == len(row) and all(_close(a, b) for a, b in zip(row, cand)):
+                del extra_rows[i]
+                break
+        else:
+            unmatched.append(row)
+    assert not unmatched and not extra_rows, (
+        f"{len(unmatched)} rows missing, {len(extra_rows)} extra; "
+        f"missing e.g. {unmatched[:3]}; extra e.g. {extra_rows[:3]}")
