@@ -27,8 +27,10 @@ DUMP = "sensor_messages.parquet"
 
 
 def message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored message dump of a tables folder as a stream (every file in the first batch)."""
-    return read_message_folder(spark, tables_dir, glob=DUMP)
+    """The stored message dump of a tables folder as a stream (every file in the first batch),
+    spread over the cluster's cores."""
+    return read_message_folder(spark, tables_dir, glob=DUMP,
+                               spread_to=spark.sparkContext.defaultParallelism)
 
 
 def _folders(spark: SparkSession, name: str, work_dir: str | None) -> tuple[str, str]:

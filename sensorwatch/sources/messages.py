@@ -49,17 +49,20 @@ def read_topic_range(spark: SparkSession, offsets: dict[int, tuple[int, int]], s
 
 
 def read_message_folder(spark: SparkSession, folder: str, glob: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, spread_to: int | None = None) -> DataFrame:
     """Stored message records (Parquet, topic record schema) in ``folder`` as a stream.
 
     Each file is taken once; ``glob`` selects file names, ``max_files_per_trigger`` caps a batch.
+    ``spread_to`` round-robins each micro-batch over that many tasks, for folders of few large
+    files that would otherwise be decoded by one task each.
     """
     reader = spark.readStream.schema(S.MESSAGE)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    return stream.repartition(spread_to) if spread_to else stream
 
 
 def ingest(spark: SparkSession, folder: str | None = None, glob: str | None = None, **topic) -> DataFrame:
