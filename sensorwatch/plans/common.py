@@ -32,10 +32,16 @@ def distinct_records(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["topic", "partition", "offset"])
 
 
+def decoded_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded readings, one per distinct record. Decoding comes first, so the shuffle that
+    removes copies moves the small decoded fields rather than the raw payloads."""
+    rows = decode_readings(tables.messages(spark, tables_dir), keep=["topic", *RECORD])
+    return rows.dropDuplicates(["topic", *RECORD]).drop("topic")
+
+
 def labelled_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled readings, one per distinct record."""
-    msgs = distinct_records(tables.messages(spark, tables_dir))
-    return label(with_event_time(decode_readings(msgs, keep=RECORD)))
+    return label(with_event_time(decoded_distinct(spark, tables_dir)))
 
 
 def landed_timed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,16 +11,14 @@ from pyspark.sql import functions as F
 from sensorwatch.functions.readings import is_finite
 from sensorwatch.operators.messages import decode_readings
 from sensorwatch.operators.quantiles import nearest_rank_percentiles
-from sensorwatch.plans.common import DECODED_MESSAGES_SQL, decoded, distinct_records, timed, utc
+from sensorwatch.plans.common import DECODED_MESSAGES_SQL, decoded, decoded_distinct, timed, utc
 from sensorwatch.session import checkpoint_root
 from sensorwatch.sources import tables
 
 
 def _finite_by_city(spark: SparkSession, tables_dir: str, distinct: bool) -> DataFrame:
-    msgs = tables.messages(spark, tables_dir)
-    if distinct:
-        msgs = distinct_records(msgs)
-    rows = decode_readings(msgs, keep=["partition", "offset"])
+    rows = decoded_distinct(spark, tables_dir) if distinct else \
+        decode_readings(tables.messages(spark, tables_dir), keep=["partition", "offset"])
     return rows.where(F.col("city").isNotNull() & is_finite("temperature"))
 
 
@@ -90,8 +88,7 @@ def learned_city_thresholds(spark: SparkSession, tables_dir: str, min_readings:
 def _value_counts(spark: SparkSession, tables_dir: str, keys=()) -> DataFrame:
     """Distinct finite temperatures with their counts, written to the checkpoint folder so the
     iterations below re-read a small table instead of re-decoding the messages."""
-    rows = decode_readings(distinct_records(tables.messages(spark, tables_dir)))
-    rows = rows.where(is_finite("temperature"))
+    rows = decoded_distinct(spark, tables_dir).where(is_finite("temperature"))
     if keys:
         rows = rows.where(F.col("city").isNotNull())
     checkpoint_root(spark)

@@ -22,6 +22,10 @@ def build_session(app_name: str = "sensorwatch", master: str | None = None, **co
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Streaming state on local disk in RocksDB, so large keyed state spills instead of
+        # filling executor memory.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     defaults.update(conf)
     for key, value in defaults.items():
