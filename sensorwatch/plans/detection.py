@@ -89,9 +89,12 @@ def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encode_readings(parse_event_time(spark, tables_dir))
 
 
-def publish_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed readings as keyless JSON messages in the wire format, event-time text unchanged."""
-    return encode_readings(tables.landed(spark, tables_dir))
+def publish_readings(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Landed readings as keyless JSON messages in the wire format, event-time text unchanged,
+    written to a message folder (a fresh one unless given); returns the folder's messages."""
+    folder = folder or run_folder(spark, "published")
+    publish(encode_readings(tables.landed(spark, tables_dir)), folder)
+    return spark.read.parquet(folder).select("key", "value")
 
 
 def _message_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -297,3 +300,28 @@ SELECT "partition", "offset", kafka_timestamp, batch_id, city, temperature, even
         WHEN 'LOW_TEMP' THEN 'Very cold: ' || {ONE_DECIMAL_SQL.format(t='temperature')} || '°C'
         ELSE 'Normal reading' END AS anomaly_details
 FROM labelled"""
+
+
+def simulated_readings(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Load-test readings shaped like the stored topic: one per record, with the record's round,
+    city and event-time text, and a temperature drawn from the simulator's mixture."""
+    from sensorwatch.sources.generate import simulate_like
+    rows = decode_readings(tables.messages(spark, tables_dir), keep=["partition", "offset"])
+    rows = rows.withColumn("row_id", F.concat_ws("/", "partition", "offset"))
+    return simulate_like(rows, seed).select("partition", "offset", "batch_id", "city", "temperature", "timestamp")
+
+
+def publish(messages: DataFrame, folder: str | None = None, servers: str | None = None,
+            topic: str = "field-temperatures", **client: str) -> None:
+    """Write key/value messages to a topic (``servers``) or to a message folder (Parquet).
+
+    ``client`` adds producer settings such as ``retries``, ``retry.backoff.ms`` or
+    ``request.timeout.ms``.
+    """
+    if servers:
+        writer = messages.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic)
+        for key, value in client.items():
+            writer = writer.option(f"kafka.{key.replace('_', '.')}", str(value))
+        writer.save()
+    else:
+        messages.write.mode("append").parquet(folder)

@@ -1,0 +1,52 @@
+"""Simulated readings for load tests, drawn from hashes so that any partitioning gives the same rows.
+
+Values follow the sensor simulator's mixture: 10% hot (uniform 40 to 60), 10% cold (uniform -50
+to -30), 80% normal (uniform 15 to 25 plus uniform -5 to 5), rounded to one decimal. One uniform
+draw picks the part, as the simulator does, so the shares are exactly 10/10/80 in expectation.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sensorwatch.functions.readings import iso_micros
+
+
+def uniform(seed: int, row_id: Column, draw: int) -> Column:
+    """A uniform number in [0, 1) from the first 8 hex digits of md5('<seed>:<row id>:<draw>')."""
+    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), row_id.cast("string"), F.lit(str(draw))))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(float(2 ** 32))
+
+
+def simulated_temperature(seed: int, row_id: Column) -> Column:
+    pick, a, b = (uniform(seed, row_id, k) for k in (0, 1, 2))
+    hot = F.lit(40.0) + F.lit(20.0) * a
+    cold = F.lit(-50.0) + F.lit(20.0) * a
+    normal = F.lit(15.0) + F.lit(10.0) * a + F.lit(-5.0) + F.lit(10.0) * b
+    value = F.when(pick < 0.1, hot).when(pick < 0.2, cold).otherwise(normal)
+    return F.round(value, 1)
+
+
+def generate_readings(spark: SparkSession, rounds: int, cities: Sequence[str], start: str,
+                      step_seconds: int = 5, seed: int = 42, partitions: int | None = None) -> DataFrame:
+    """One reading per sampling round and city: batch_id (round, from 1), city, temperature and
+    ISO event time, rounds ``step_seconds`` apart from ``start`` (UTC)."""
+    n = len(cities)
+    ids = spark.range(0, rounds * n, numPartitions=partitions)
+    names = F.array(*[F.lit(c) for c in cities])
+    rnd = F.floor(F.col("id") / F.lit(n))
+    at = F.to_timestamp(F.lit(start)) + F.make_interval(secs=(rnd * F.lit(step_seconds)).cast("decimal(18,6)"))
+    return ids.select(
+        (rnd + 1).cast("string").alias("batch_id"),
+        F.element_at(names, (F.col("id") % F.lit(n) + 1).cast("int")).alias("city"),
+        simulated_temperature(seed, F.col("id")).alias("temperature"),
+        iso_micros(at).alias("timestamp"))
+
+
+def simulate_like(readings: DataFrame, seed: int = 42, row_id: str = "row_id") -> DataFrame:
+    """Replace the temperatures of existing readings by simulated ones, keeping their rounds,
+    cities and event times, so a load test reproduces the real key and time distribution."""
+    return readings.withColumn("temperature", simulated_temperature(seed, F.col(row_id)))

@@ -1,0 +1,44 @@
+"""Simulated readings: reproducible for any partitioning, with the simulator's value ranges and
+shares; published readings decode back to the landed rows."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import functions as F
+
+from sensorwatch.operators.messages import decode_readings
+from sensorwatch.plans.detection import publish_readings, simulated_readings
+from sensorwatch.sources.generate import generate_readings
+from sensorwatch.sources.tables import landed
+from tests.conftest import rows_of
+
+
+def test_same_rows_for_any_partitioning(spark):
+    cities = ["Warszawa", "Kraków", "Gdańsk"]
+    a = generate_readings(spark, 500, cities, "2025-03-01T00:00:00", partitions=1)
+    b = generate_readings(spark, 500, cities, "2025-03-01T00:00:00", partitions=7)
+    assert rows_of(a) == rows_of(b)
+    assert a.count() == 1500
+
+
+def test_ranges_and_shares(spark):
+    rows = generate_readings(spark, 20000, ["x"], "2025-03-01T00:00:00").select("temperature").collect()
+    temps = [r[0] for r in rows]
+    hot = sum(t > 39.95 for t in temps) / len(temps)
+    cold = sum(t < -29.95 for t in temps) / len(temps)
+    assert abs(hot - 0.1) < 0.01 and abs(cold - 0.1) < 0.01
+    assert all(-50 <= t <= 60 and (t >= 40 or t <= -30 or 10 <= t <= 30) for t in temps)
+    assert all(math.isclose(t * 10, round(t * 10), abs_tol=1e-6) for t in temps)
+
+
+def test_simulated_readings_keep_shape(spark, sf0001):
+    sim = simulated_readings(spark, sf0001)
+    assert sim.count() == spark.read.parquet(f"{sf0001}/sensor_messages.parquet").count()
+
+
+def test_published_readings_decode_back(spark, sf0001):
+    msgs = publish_readings(spark, sf0001).withColumn("timestamp", F.current_timestamp())
+    back = decode_readings(msgs).select("batch_id", "city", "temperature", "timestamp")
+    want = landed(spark, sf0001).select("batch_id", "city", "temperature", "timestamp")
+    assert rows_of(back) == rows_of(want)
