@@ -117,3 +117,16 @@ landed AS (
         coalesce(temperature > 40 OR temperature < -30, false) AS is_anomaly
     FROM sensor_readings
 )"""
+
+
+def materialise(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint root and read it back.
+
+    Jobs that use their decoded input in two branches (sizes and rows, statistics and rows) would
+    otherwise decode the payloads twice, since the branches prune different columns and Spark
+    cannot share the work. The written table also survives the loss of executors.
+    """
+    from sensorwatch.session import run_folder
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -11,7 +11,7 @@ from sensorwatch.functions.readings import seconds_between
 from sensorwatch.operators.sequence import (
     CHUNK, HOME, chunk_window, previous_values, sequence_positions, with_lookback,
 )
-from sensorwatch.plans.common import DECODED_MESSAGES_SQL, labelled, labelled_distinct, utc
+from sensorwatch.plans.common import DECODED_MESSAGES_SQL, labelled, labelled_distinct, materialise, utc
 
 ORDER = ["timestamp", "kafka_timestamp", "partition", "offset"]
 # Rows of one city are numbered in pieces of this many seconds of event time.
@@ -24,8 +24,8 @@ def _bucket(seconds: int = BUCKET_SECONDS):
 
 
 def _ordered_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return labelled_distinct(spark, tables_dir).where(
-        F.col("city").isNotNull() & F.col("timestamp").isNotNull())
+    rows = labelled_distinct(spark, tables_dir).where(F.col("city").isNotNull() & F.col("timestamp").isNotNull())
+    return materialise(spark, rows.drop("batch_id"), "ordered-readings")
 
 
 def anomaly_streaks(spark: SparkSession, tables_dir: str, min_length: int = 3,
@@ -88,6 +88,8 @@ def anomaly_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 12
     utc(spark)
     rows = labelled(spark, tables_dir).where(
         F.col("is_anomaly") & F.col("city").isNotNull() & F.col("timestamp").isNotNull())
+    rows = materialise(spark, rows.select("city", "temperature", "timestamp", "kafka_timestamp", "partition",
+                                          "offset", "anomaly_type"), "anomalies")
     with_prev = previous_values(rows, ["city"], ORDER, _bucket(bucket_seconds), ["timestamp"], chunk)
     # Copies of a record tie on every order column; the second numbering follows the first.
     starts = with_prev.withColumnRenamed("_pos", "_first_pos").withColumn(

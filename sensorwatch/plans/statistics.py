@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sensorwatch.functions.readings import is_finite
 from sensorwatch.operators.messages import decode_readings
 from sensorwatch.operators.quantiles import nearest_rank_percentiles
-from sensorwatch.plans.common import DECODED_MESSAGES_SQL, decoded, decoded_distinct, timed, utc
+from sensorwatch.plans.common import DECODED_MESSAGES_SQL, decoded, decoded_distinct, materialise, timed, utc
 from sensorwatch.session import checkpoint_root
 from sensorwatch.sources import tables
 
@@ -65,7 +65,8 @@ def city_zscore_outliers(spark: SparkSession, tables_dir: str, limit: float = 3.
     City statistics are one row per city; the join back lets adaptive execution broadcast them
     when they are small and split a busy city's partition when they are not.
     """
-    rows = _finite_by_city(spark, tables_dir, distinct=True)
+    rows = materialise(spark, _finite_by_city(spark, tables_dir, distinct=True).select(
+        "partition", "offset", "city", "temperature"), "finite-readings")
     stats = rows.groupBy("city").agg(F.avg("temperature").alias("_mean"),
                                      F.stddev_samp("temperature").alias("_sd"),
                                      F.count(F.lit(1)).alias("_n"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sensorwatch import schema as S
 from sensorwatch.functions.readings import seconds_between
-from sensorwatch.plans.common import DECODED_MESSAGES_SQL, timed, utc
+from sensorwatch.plans.common import DECODED_MESSAGES_SQL, materialise, timed, utc
 from sensorwatch.sources import tables
 
 # Offsets of one partition are examined in blocks of this many offsets.
@@ -100,6 +100,8 @@ def late_window_drops(spark: SparkSession, tables_dir: str, duration: str = S.WI
     utc(spark)
     rows = timed(spark, tables_dir).where(F.col("timestamp").isNotNull()).withColumn(
         "trigger", F.floor(F.unix_micros("kafka_timestamp") / F.lit(trigger_seconds * 1_000_000)))
+    rows = materialise(spark, rows.select("partition", "offset", "city", "timestamp", "kafka_timestamp", "trigger"),
+                       "timed-records")
     per_trigger = rows.groupBy("trigger").agg(F.max("timestamp").alias("max_event"))
     before = Window.orderBy("trigger").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_trigger.select(
