@@ -87,13 +87,13 @@ def learned_city_thresholds(spark: SparkSession, tables_dir: str, min_readings:
 
 
 def _value_counts(spark: SparkSession, tables_dir: str, keys=()) -> DataFrame:
-    """Distinct finite temperatures with their counts, written to the checkpoint folder so the
-    iterations below re-read a small table instead of re-decoding the messages."""
+    """Distinct finite temperatures with their counts, written once under the checkpoint root so
+    the iterations below re-read a small table instead of re-decoding the messages."""
     rows = decoded_distinct(spark, tables_dir).where(is_finite("temperature"))
     if keys:
         rows = rows.where(F.col("city").isNotNull())
-    checkpoint_root(spark)
-    return rows.groupBy(*keys, "temperature").agg(F.count(F.lit(1)).alias("c")).checkpoint()
+    counts = rows.groupBy(*keys, "temperature").agg(F.count(F.lit(1)).alias("c"))
+    return materialise(spark, counts, "value-counts")
 
 
 def temperature_clusters(spark: SparkSession, tables_dir: str, centres=(-40.0, 20.0, 50.0),
@@ -145,6 +145,7 @@ def mixture_share_estimate(spark: SparkSession, tables_dir: str, rounds: int = 2
     for k, (mu, sd, w) in zip(names, start):
         params = params.withColumn(f"mu_{k}", F.lit(mu)).withColumn(f"sd_{k}", F.lit(sd)) \
             .withColumn(f"w_{k}", F.lit(w))
+    checkpoint_root(spark)
     params = params.checkpoint()
     floor_sd = 0.05
     for _ in range(rounds):

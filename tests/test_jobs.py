@@ -117,3 +117,42 @@ def test_partitioned_archive_rewrites_only_given_dates(spark, sf0001):
     day = full.where(F.col("event_date").isNotNull()).select("event_date").first()[0]
     again = detection.daily_partitioned_archive(spark, sf0001, out_dir=root, dates=[day])
     assert rows_of(again) == before
+
+
+def test_offset_gaps_across_blocks(spark, tmp_path):
+    from sensorwatch.plans.topic_health import offset_gaps
+    # Made-up offsets: gaps inside a block, across block edges, and a repeated record.
+    present = {0: [0, 1, 2, 5, 6, 9, 10, 11, 19, 20, 20, 31], 1: [3, 4, 5], 2: [7]}
+    rows = [("t", p, o, dt.datetime(2025, 3, 1), 0, None, b"{}") for p, offs in present.items() for o in offs]
+    folder = tmp_path / "tables"
+    spark.createDataFrame(rows, S.MESSAGE).write.parquet(str(folder / "sensor_messages.parquet"))
+    got = {tuple(r) for r in offset_gaps(spark, str(folder), block=4).collect()}
+    want = set()
+    for p, offs in present.items():
+        s = sorted(set(offs))
+        for a, b in zip(s, s[1:]):
+            if b > a + 1:
+                want.add((p, a + 1, b - 1, b - a - 1))
+    assert got == want
+
+
+def test_window_median_rank_error(spark, sf0001):
+    from sensorwatch.functions.readings import is_finite
+    from sensorwatch.plans.common import labelled
+    from sensorwatch.plans.streams import approx_window_median_stream
+    got = approx_window_median_stream(spark, sf0001).collect()
+    rows = labelled(spark, sf0001, keep=[]).where(F.col("timestamp").isNotNull() & is_finite("temperature"))
+    latest = rows.agg(F.max("timestamp")).first()[0]
+    closed_until = latest.replace(microsecond=latest.microsecond // 1000 * 1000) - dt.timedelta(minutes=1)
+    groups = {}
+    for r in rows.select(F.window("timestamp", "1 hour").start.alias("w"), "city", "temperature").collect():
+        groups.setdefault((r["w"], r["city"]), []).append(r["temperature"])
+    want_keys = {k for k in groups if k[0] + dt.timedelta(hours=1) <= closed_until}
+    assert {(r["window_start"], r["city"]) for r in got} == want_keys
+    for r in got:
+        vals = sorted(groups[(r["window_start"], r["city"])])
+        n = len(vals)
+        assert r["n_readings"] == n
+        target = (n + 1) // 2
+        ranks = [i + 1 for i, v in enumerate(vals) if v == r["median_approx"]]
+        assert ranks and min(abs(x - target) for x in ranks) <= max(1, 0.01 * n)
