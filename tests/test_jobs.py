@@ -156,3 +156,19 @@ def test_window_median_rank_error(spark, sf0001):
         target = (n + 1) // 2
         ranks = [i + 1 for i, v in enumerate(vals) if v == r["median_approx"]]
         assert ranks and min(abs(x - target) for x in ranks) <= max(1, 0.01 * n)
+
+
+def test_command_line_drains_a_folder(spark, sf0001, tmp_path):
+    from sensorwatch.streaming.main import parse_args
+    from sensorwatch.sources.messages import topic_options
+    args = parse_args(["--output", str(tmp_path / "out"), "--checkpoints", str(tmp_path / "chk"),
+                       "--folder", sf0001, "--trigger", NOW])
+    assert args.max_per_trigger == 1000 and args.starting == "latest"
+    opts = topic_options(servers="b:9092", max_per_trigger=1000, request_timeout_ms="60000")
+    assert opts["maxOffsetsPerTrigger"] == "1000" and opts["failOnDataLoss"] == "false"
+    assert opts["startingOffsets"] == "latest" and opts["kafka.request.timeout.ms"] == "60000"
+    messages = read_message_folder(spark, args.folder, glob=DUMP)
+    jobs.run_detection(messages, args.output, args.checkpoints, trigger=NOW, console=False)
+    back = sinks.read_csv_output(spark, jobs.output_paths(args.output, args.checkpoints)["all_readings"][0],
+                                 S.ALL_READINGS)
+    assert back.count() == spark.read.parquet(f"{sf0001}/sensor_messages.parquet").count()
