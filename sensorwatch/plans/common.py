@@ -34,9 +34,11 @@ def distinct_records(messages: DataFrame) -> DataFrame:
 
 def decoded_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded readings, one per distinct record. Decoding comes first, so the shuffle that
-    removes copies moves the small decoded fields rather than the raw payloads."""
+    removes copies moves the small decoded fields rather than the raw payloads. Copies of a
+    record are identical rows, so a whole-row ``distinct`` (a hash aggregate, no sort) removes
+    them."""
     rows = decode_readings(tables.messages(spark, tables_dir), keep=["topic", *RECORD])
-    return rows.dropDuplicates(["topic", *RECORD]).drop("topic")
+    return rows.distinct().drop("topic")
 
 
 def labelled_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
