@@ -34,20 +34,20 @@ def profile_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     the profiles multiply a table of distinct temperatures, not the readings."""
     rows = _profile_rows(spark, tables_dir)
     per_value = tables.landed(spark, tables_dir).groupBy("temperature").agg(F.count(F.lit(1)).alias("c"))
-    judged = _with_profiles(per_value, rows).withColumn(
+    verdicts = _with_profiles(per_value, rows).withColumn(
         "anomaly_type", R.classify("temperature", F.col("low"), F.col("high")))
-    return judged.groupBy("profile", "anomaly_type").agg(F.sum("c").alias("n_readings"))
+    return verdicts.groupBy("profile", "anomaly_type").agg(F.sum("c").alias("n_readings"))
 
 
 def classify_by_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed reading labelled under every profile, described in the profile's unit."""
     rows = _profile_rows(spark, tables_dir)
     base = tables.landed(spark, tables_dir).select("source_file", "line_no", "temperature")
-    judged = _with_profiles(base, rows).withColumn(
+    verdicts = _with_profiles(base, rows).withColumn(
         "anomaly_type", R.classify("temperature", F.col("low"), F.col("high")))
-    judged = judged.withColumn("is_anomaly", R.is_anomaly("anomaly_type")).withColumn(
+    verdicts = verdicts.withColumn("is_anomaly", R.is_anomaly("anomaly_type")).withColumn(
         "anomaly_details", R.describe("anomaly_type", "temperature", F.col("unit")))
-    return judged.select("source_file", "line_no", "profile", "temperature", "anomaly_type", "is_anomaly",
+    return verdicts.select("source_file", "line_no", "profile", "temperature", "anomaly_type", "is_anomaly",
                          "anomaly_details")
 
 

@@ -14,12 +14,20 @@ from sensorwatch.operators.sequence import (
 from sensorwatch.plans.common import DECODED_MESSAGES_SQL, labelled, labelled_distinct, materialise, utc
 
 ORDER = ["timestamp", "kafka_timestamp", "partition", "offset"]
-# Rows of one city are numbered in pieces of this many seconds of event time.
-BUCKET_SECONDS = 3600
+# Rows of one city are numbered in pieces of event time holding at most about this many rows.
+ROWS_PER_PIECE = 2_000_000
 CHUNK_ROWS = 1_000_000
 
 
-def _bucket(seconds: int = BUCKET_SECONDS):
+def piece_seconds(rows: DataFrame, target: int = ROWS_PER_PIECE) -> int:
+    """Width in seconds of the event-time pieces: an hour, narrowed until the busiest city-hour
+    would hold about ``target`` rows. One small aggregate, read before planning the job."""
+    per_hour = rows.groupBy("city", F.floor(F.unix_seconds("timestamp") / F.lit(3600))).count()
+    peak = per_hour.agg(F.max("count")).first()[0] or 1
+    return 3600 if peak <= target else max(1, int(3600 * target / peak))
+
+
+def _bucket(seconds: int):
     return F.floor(F.unix_seconds(F.col("timestamp")) / F.lit(seconds))
 
 
@@ -29,14 +37,15 @@ def _ordered_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def anomaly_streaks(spark: SparkSession, tables_dir: str, min_length: int = 3,
-                    bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+                    bucket_seconds: int | None = None) -> DataFrame:
     """Maximal runs of at least ``min_length`` consecutive anomalous readings per city.
 
     Consecutive anomalies share ``position - anomalies so far``, so a streak is a plain group.
     """
     utc(spark)
-    rows = sequence_positions(_ordered_readings(spark, tables_dir), ["city"], ORDER,
-                              _bucket(bucket_seconds), counts=["is_anomaly"])
+    readings = _ordered_readings(spark, tables_dir)
+    rows = sequence_positions(readings, ["city"], ORDER, _bucket(bucket_seconds or piece_seconds(readings)),
+                              counts=["is_anomaly"])
     runs = rows.where("is_anomaly").groupBy("city", (F.col("_pos") - F.col("_cum_is_anomaly")).alias("g")).agg(
         F.min("timestamp").alias("streak_start"), F.max("timestamp").alias("streak_end"),
         F.count(F.lit(1)).alias("n_readings"),
@@ -46,10 +55,11 @@ def anomaly_streaks(spark: SparkSession, tables_dir: str, min_length: int = 3,
 
 
 def rolling_city_mean(spark: SparkSession, tables_dir: str, length: int = 12,
-                      bucket_seconds: int = BUCKET_SECONDS, chunk: int = CHUNK_ROWS) -> DataFrame:
+                      bucket_seconds: int | None = None, chunk: int = CHUNK_ROWS) -> DataFrame:
     """Per reading, the mean temperature of its city's last ``length`` readings up to it."""
     utc(spark)
-    rows = sequence_positions(_ordered_readings(spark, tables_dir), ["city"], ORDER, _bucket(bucket_seconds))
+    readings = _ordered_readings(spark, tables_dir)
+    rows = sequence_positions(readings, ["city"], ORDER, _bucket(bucket_seconds or piece_seconds(readings)))
     staged = with_lookback(rows, length - 1, chunk)
     frame = chunk_window(["city"]).rowsBetween(-(length - 1), 0)
     out = (staged.withColumn("rolling_avg", F.avg("temperature").over(frame))
@@ -59,21 +69,23 @@ def rolling_city_mean(spark: SparkSession, tables_dir: str, length: int = 12,
 
 
 def city_reporting_gaps(spark: SparkSession, tables_dir: str, gap: float = 3600.0,
-                        bucket_seconds: int = BUCKET_SECONDS, chunk: int = CHUNK_ROWS) -> DataFrame:
+                        bucket_seconds: int | None = None, chunk: int = CHUNK_ROWS) -> DataFrame:
     """Consecutive readings of a city more than ``gap`` seconds apart in event time."""
     utc(spark)
-    rows = previous_values(_ordered_readings(spark, tables_dir), ["city"], ORDER, _bucket(bucket_seconds),
+    readings = _ordered_readings(spark, tables_dir)
+    rows = previous_values(readings, ["city"], ORDER, _bucket(bucket_seconds or piece_seconds(readings)),
                            ["timestamp"], chunk)
     rows = rows.withColumn("gap_seconds", seconds_between("timestamp", "prev_timestamp"))
     return rows.where(F.col("gap_seconds") > gap).select(
         "city", F.col("prev_timestamp").alias("gap_start"), F.col("timestamp").alias("gap_end"), "gap_seconds")
 
 
-def anomaly_transitions(spark: SparkSession, tables_dir: str, bucket_seconds: int = BUCKET_SECONDS,
+def anomaly_transitions(spark: SparkSession, tables_dir: str, bucket_seconds: int | None = None,
                         chunk: int = CHUNK_ROWS) -> DataFrame:
     """Per city, how often consecutive readings change verdict, by (from, to) pair."""
     utc(spark)
-    rows = previous_values(_ordered_readings(spark, tables_dir), ["city"], ORDER, _bucket(bucket_seconds),
+    readings = _ordered_readings(spark, tables_dir)
+    rows = previous_values(readings, ["city"], ORDER, _bucket(bucket_seconds or piece_seconds(readings)),
                            ["anomaly_type"], chunk)
     changes = rows.where(F.col("prev_anomaly_type").isNotNull()
                          & (F.col("prev_anomaly_type") != F.col("anomaly_type")))
@@ -82,7 +94,7 @@ def anomaly_transitions(spark: SparkSession, tables_dir: str, bucket_seconds: in
 
 
 def anomaly_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 120,
-                     bucket_seconds: int = BUCKET_SECONDS, chunk: int = CHUNK_ROWS) -> DataFrame:
+                     bucket_seconds: int | None = None, chunk: int = CHUNK_ROWS) -> DataFrame:
     """Episodes of anomalies per city, split where consecutive anomalies are more than
     ``gap_seconds`` apart; a session ends ``gap_seconds`` after its last anomaly."""
     utc(spark)
@@ -90,6 +102,7 @@ def anomaly_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 12
         F.col("is_anomaly") & F.col("city").isNotNull() & F.col("timestamp").isNotNull())
     rows = materialise(spark, rows.select("city", "temperature", "timestamp", "kafka_timestamp", "partition",
                                           "offset", "anomaly_type"), "anomalies")
+    bucket_seconds = bucket_seconds or piece_seconds(rows)
     with_prev = previous_values(rows, ["city"], ORDER, _bucket(bucket_seconds), ["timestamp"], chunk)
     # Copies of a record tie on every order column; the second numbering follows the first.
     starts = with_prev.withColumnRenamed("_pos", "_first_pos").withColumn(

@@ -40,3 +40,14 @@ def test_previous_values_cross_chunks(spark):
     got = previous_values(df, ["k"], ["t"], F.floor(F.col("t") / 4), ["v"], chunk=3).select("k", "t", "prev_v")
     want = df.withColumn("prev_v", F.lag("v").over(Window.partitionBy("k").orderBy("t"))).select("k", "t", "prev_v")
     assert rows_of(got) == rows_of(want)
+
+
+def test_piece_width_narrows_for_a_busy_city(spark):
+    import datetime as dt
+    # Made-up readings: 100 for one city inside one hour, 3 for another.
+    base = dt.datetime(2025, 3, 1, 10, 0, 0)
+    rows = [("busy", base + dt.timedelta(seconds=i)) for i in range(100)] + \
+           [("quiet", base + dt.timedelta(hours=i)) for i in range(3)]
+    df = spark.createDataFrame(rows, "city string, timestamp timestamp")
+    assert seq.piece_seconds(df, target=10) == 360
+    assert seq.piece_seconds(df, target=1000) == 3600
