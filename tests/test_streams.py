@@ -3,13 +3,15 @@ CSV outputs hold exactly the labelled readings."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from sensorwatch.operators.detection import label
 from sensorwatch.plans import streams
 from sensorwatch.plans.common import labelled
-from tests.conftest import assert_same_rows, rows_of
+from tests.conftest import assert_same_rows, data_root, rows_of
 
 CASES = {
     "window_stats_stream": (streams.window_stats_stream, streams.CLOSED_WINDOW_STATS_SQL),
@@ -21,10 +23,12 @@ CASES = {
 }
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_stream_matches_reference_sql(spark, sf001, name):
+def test_stream_matches_reference_sql(spark, name, scale):
+    tables_dir = os.path.join(data_root(), scale)
     job, sql = CASES[name]
-    assert_same_rows(job(spark, sf001), sf001, sql)
+    assert_same_rows(job(spark, tables_dir), tables_dir, sql)
 
 
 def _expected_csv_rows(spark, tables_dir, anomalies_only=False):
@@ -46,10 +50,12 @@ def _comparable(df, cols):
                        else F.col(c) for c in cols])
 
 
-def test_fan_out_outputs_hold_every_record(spark, sf0001):
-    got = streams.detect_and_fan_out(spark, sf0001, console=False)
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_fan_out_outputs_hold_every_record(spark, scale):
+    tables_dir = os.path.join(data_root(), scale)
+    got = streams.detect_and_fan_out(spark, tables_dir, console=False)
     assert got.where(F.col("processing_time").isNull()).count() == 0
-    want, cols = _expected_csv_rows(spark, sf0001)
+    want, cols = _expected_csv_rows(spark, tables_dir)
     assert rows_of(_comparable(got, cols)) == rows_of(_comparable(want, cols))
 
 
