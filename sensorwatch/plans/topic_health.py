@@ -89,23 +89,32 @@ def twice_loaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_window_drops(spark: SparkSession, tables_dir: str, duration: str = S.WINDOW,
-                      delay_seconds: int = 60, trigger_seconds: int = 5) -> DataFrame:
+                      delay_seconds: int = 60, trigger_seconds: int = 5,
+                      block_triggers: int = 4096) -> DataFrame:
     """Readings a windowed stream would discard because their window had closed on arrival.
 
     The stream is replayed in record-time order with one micro-batch per ``trigger_seconds`` of
     arrival. A batch's watermark is the greatest event time of all earlier batches minus
     ``delay_seconds``; a reading is dropped when its window ends at or before that watermark. The
-    running maximum runs over one row per trigger interval, not over readings.
+    running maximum runs over one row per trigger interval, not over readings, in blocks of
+    ``block_triggers`` intervals.
     """
     utc(spark)
     rows = timed(spark, tables_dir).where(F.col("timestamp").isNotNull()).withColumn(
         "trigger", F.floor(F.unix_micros("kafka_timestamp") / F.lit(trigger_seconds * 1_000_000)))
     rows = materialise(spark, rows.select("partition", "offset", "city", "timestamp", "kafka_timestamp", "trigger"),
                        "timed-records")
-    per_trigger = rows.groupBy("trigger").agg(F.max("timestamp").alias("max_event"))
-    before = Window.orderBy("trigger").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_trigger.select(
-        "trigger", (F.max("max_event").over(before) - F.make_interval(secs=F.lit(delay_seconds))).alias("watermark"))
+    per_trigger = rows.groupBy("trigger").agg(F.max("timestamp").alias("max_event")) \
+        .withColumn("block", F.floor(F.col("trigger") / F.lit(block_triggers)))
+    # Running maximum in two levels: within each block of triggers, then across the block maxima,
+    # so no window partition holds more than one block.
+    blocks = per_trigger.groupBy("block").agg(F.max("max_event").alias("block_max")).select(
+        "block", F.max("block_max").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("earlier_blocks"))
+    in_block = Window.partitionBy("block").orderBy("trigger").rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_trigger.withColumn("earlier_in_block", F.max("max_event").over(in_block)).join(blocks, "block") \
+        .select("trigger", (F.greatest("earlier_in_block", "earlier_blocks")
+                            - F.make_interval(secs=F.lit(delay_seconds))).alias("watermark"))
     win = F.window("timestamp", duration)
     dropped = rows.join(marks, "trigger").withColumn("w", win) \
         .where(F.col("watermark").isNotNull() & (F.col("w.end") <= F.col("watermark")))
@@ -149,3 +158,16 @@ FROM lags GROUP BY ALL"""
 TWICE_LOADED_SQL = """SELECT source_file, count(*) AS n_lines, sum(c) AS n_rows FROM (
     SELECT source_file, line_no, count(*) AS c FROM sensor_readings GROUP BY ALL)
 GROUP BY source_file HAVING max(c) > 1"""
+
+LATE_WINDOW_DROPS_SQL = f"""WITH {DECODED_MESSAGES_SQL},
+arrivals AS (SELECT "partition", "offset", city, event_time, kafka_timestamp,
+        floor(epoch_us(kafka_timestamp) / 5000000) AS trig
+    FROM timed WHERE event_time IS NOT NULL),
+marks AS (SELECT trig, max(max_event) OVER (ORDER BY trig ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+        - INTERVAL '60 seconds' AS watermark
+    FROM (SELECT trig, max(event_time) AS max_event FROM arrivals GROUP BY trig))
+SELECT "partition", "offset", city, event_time AS "timestamp", kafka_timestamp,
+    time_bucket(INTERVAL '30 seconds', event_time) AS window_start,
+    time_bucket(INTERVAL '30 seconds', event_time) + INTERVAL '30 seconds' AS window_end, watermark
+FROM arrivals JOIN marks USING (trig)
+WHERE time_bucket(INTERVAL '30 seconds', event_time) + INTERVAL '30 seconds' <= watermark"""

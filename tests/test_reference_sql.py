@@ -54,6 +54,7 @@ CASES = {
     "late_arrivals": (th.late_arrivals, th.LATE_ARRIVALS_SQL),
     "event_lag_by_hour": (th.event_lag_by_hour, th.EVENT_LAG_SQL),
     "twice_loaded_files": (th.twice_loaded_files, th.TWICE_LOADED_SQL),
+    "late_window_drops": (th.late_window_drops, th.LATE_WINDOW_DROPS_SQL),
     "profile_class_counts": (prof.profile_class_counts, prof.PROFILE_CLASS_COUNTS_SQL),
     "classify_by_profile": (prof.classify_by_profile, prof.PROFILE_LABELS_SQL),
 }
@@ -65,3 +66,11 @@ def test_matches_reference_sql(spark, name, scale):
     tables_dir = os.path.join(data_root(), scale)
     job, sql = CASES[name]
     assert_same_rows(job(spark, tables_dir), tables_dir, sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_late_window_drops_across_many_blocks(spark, scale):
+    # Blocks of three trigger intervals put the running maximum through the cross-block step.
+    tables_dir = os.path.join(data_root(), scale)
+    assert_same_rows(th.late_window_drops(spark, tables_dir, block_triggers=3), tables_dir,
+                     th.LATE_WINDOW_DROPS_SQL)
