@@ -26,6 +26,8 @@ def build_session(app_name: str = "sensorwatch", master: str | None = None, **co
         # filling executor memory.
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        # Commit each batch's state changes as a changelog instead of uploading whole snapshots.
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     defaults.update(conf)
     for key, value in defaults.items():

@@ -65,6 +65,24 @@ def read_message_folder(spark: SparkSession, folder: str, glob: str | None = Non
     return stream.repartition(spread_to) if spread_to else stream
 
 
+def scan_tasks(spark: SparkSession, folder: str, glob: str | None = None) -> int:
+    """How many tasks a batch scan of the folder's current message files would take.
+
+    Only file listing and split planning run; no data is read.
+    """
+    reader = spark.read.schema(S.MESSAGE)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.parquet(folder).rdd.getNumPartitions()
+
+
+def spread_width(spark: SparkSession, folder: str, glob: str | None = None) -> int | None:
+    """The core count when the folder's files split into fewer scan tasks than there are cores,
+    else None: a folder of many files is decoded where it is read, without a shuffle."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if scan_tasks(spark, folder, glob) < cores else None
+
+
 def ingest(spark: SparkSession, folder: str | None = None, glob: str | None = None, **topic) -> DataFrame:
     """Raw records (value bytes and record time, plus partition and offset) from a topic, or from a
     message folder when ``folder`` is given."""
