@@ -80,16 +80,19 @@ def dedupe_resent_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_extremes_per_city(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """The ``k`` hottest distinct readings per city; rank = 1 + readings strictly hotter.
+    """The ``k`` hottest distinct readings per city; rank = 1 + distinct readings strictly hotter.
 
-    ``rank() <= k`` lets Spark cut each city to its top rows inside every task before the
-    shuffle (a window group limit), so a busy city sends only a few rows per task.
+    Copies are removed only after a cut to each city's ``k`` hottest temperatures: a reading of
+    rank at most ``k`` has fewer than ``k`` hotter distinct readings, so fewer than ``k`` hotter
+    temperatures, and its copies all pass ``dense_rank() <= k``. Spark applies both cuts inside
+    every task before the shuffle (window group limits), so neither the copy removal nor a busy
+    city moves more than a few rows per task.
     """
     utc(spark)
-    distinct = dedupe_resent_readings(spark, tables_dir)
-    rows = distinct.where(F.col("city").isNotNull() & is_finite("temperature")).select(
-        "city", "temperature", F.col("timestamp").alias("ts_text"), "batch_id")
     w = Window.partitionBy("city").orderBy(F.col("temperature").desc())
+    rows = decoded(spark, tables_dir, keep=[]).where(F.col("city").isNotNull() & is_finite("temperature"))
+    hottest = rows.withColumn("_d", F.dense_rank().over(w)).where(F.col("_d") <= k)
+    rows = hottest.select("city", "temperature", F.col("timestamp").alias("ts_text"), "batch_id").distinct()
     ranked = rows.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= k)
     return ranked.select("city", F.col("rank").cast("int"), "temperature",
                          event_time(F.col("ts_text")).alias("timestamp"), "batch_id")
