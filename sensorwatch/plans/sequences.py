@@ -105,9 +105,13 @@ def anomaly_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 12
     bucket_seconds = bucket_seconds or piece_seconds(rows)
     with_prev = previous_values(rows, ["city"], ORDER, _bucket(bucket_seconds), ["timestamp"], chunk)
     # Copies of a record tie on every order column; the second numbering follows the first.
-    starts = with_prev.withColumnRenamed("_pos", "_first_pos").withColumn(
-        "is_start", F.col("prev_timestamp").isNull()
-        | (seconds_between("timestamp", "prev_timestamp") > F.lit(float(gap_seconds))))
+    # The starts are written once: the second numbering reads them twice (piece sizes and rows),
+    # which would otherwise repeat the first numbering's shuffles and sorts.
+    starts = with_prev.select(
+        "city", "timestamp", "anomaly_type", F.col("_pos").alias("_first_pos"),
+        (F.col("prev_timestamp").isNull()
+         | (seconds_between("timestamp", "prev_timestamp") > F.lit(float(gap_seconds)))).alias("is_start"))
+    starts = materialise(spark, starts, "session-starts")
     numbered = sequence_positions(starts, ["city"], ["_first_pos"], _bucket(bucket_seconds), counts=["is_start"])
     sessions = numbered.groupBy("city", "_cum_is_start").agg(
         F.min("timestamp").alias("session_start"), F.max("timestamp").alias("last"),
