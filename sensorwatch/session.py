@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Local fallback folders by application, for sessions started without a checkpoint folder.
+_LOCAL_ROOTS: dict[str, str] = {}
 
 
 def build_session(app_name: str = "sensorwatch", master: str | None = None, **conf: str) -> SparkSession:
@@ -39,14 +41,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must name storage every executor sees. Only when the session leaves it
-    unset (a local run) is a fresh local folder created and registered.
+    unset (a local run) is a fresh local folder created, once per application, and registered as
+    the checkpoint folder; the setting itself cannot change after the session starts.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not root:
-        root = tempfile.mkdtemp(prefix="sensorwatch-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        app = spark.sparkContext.applicationId
+        root = _LOCAL_ROOTS.get(app)
+        if root is None:
+            root = _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="sensorwatch-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     return root
