@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sensorwatch.operators.sequence import previous_values, sequence_positions
+from sensorwatch.operators.sequence import (
+    CHUNK, HOME, chunk_window, previous_values, sequence_positions, with_lookback,
+)
 from sensorwatch.plans import sequences as seq
 from tests.conftest import assert_same_rows, rows_of
 
@@ -51,3 +53,37 @@ def test_piece_width_narrows_for_a_busy_city(spark):
     df = spark.createDataFrame(rows, "city string, timestamp timestamp")
     assert seq.piece_seconds(df, target=10) == 360
     assert seq.piece_seconds(df, target=1000) == 3600
+
+
+def _tasks_holding(df, key: str, used: str) -> int:
+    """Tasks that computed ``used`` for ``key``; summing ``used`` keeps its window in the plan."""
+    tasks = df.select("k", used, F.spark_partition_id().alias("p")).where(F.col("k") == key)
+    return tasks.groupBy("p").agg(F.sum(used)).count()
+
+
+def test_a_key_with_most_rows_spreads_over_many_tasks(spark):
+    # Made-up rows: one key holds 90% of them, spread over 30 time buckets of 30 ticks.
+    rows = [("hot", t, t) for t in range(900)] + [(f"k{i}", t, t) for i in range(10) for t in range(0, 100, 10)]
+    df = spark.createDataFrame(rows, "k string, t long, i long")
+    # Tables this small would be broadcast and their partitions merged; at scale neither happens.
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        numbered = sequence_positions(df, ["k"], ["t", "i"], F.floor(F.col("t") / 30))
+        assert _tasks_holding(numbered, "hot", "_pos") > 1
+        staged = with_lookback(numbered, 2, chunk=100)
+        rolled = staged.withColumn("s", F.sum("i").over(chunk_window(["k"]).rowsBetween(-2, 0))).where(
+            F.col(CHUNK) == F.col(HOME)).select("k", "i", "s")
+        assert _tasks_holding(rolled, "hot", "s") > 1
+        plain = df.withColumn("s", F.sum("i").over(Window.partitionBy("k").orderBy("t", "i").rowsBetween(-2, 0)))
+        assert rows_of(rolled) == rows_of(plain.select("k", "i", "s"))
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
