@@ -74,3 +74,11 @@ def test_late_window_drops_across_many_blocks(spark, scale):
     tables_dir = os.path.join(data_root(), scale)
     assert_same_rows(th.late_window_drops(spark, tables_dir, block_triggers=3), tables_dir,
                      th.LATE_WINDOW_DROPS_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ranked_profile_counts_match_reference_sql(spark, scale):
+    # No profile is inlined, so every count comes from threshold lookups.
+    tables_dir = os.path.join(data_root(), scale)
+    assert_same_rows(prof.profile_class_counts(spark, tables_dir, max_inline=0), tables_dir,
+                     prof.PROFILE_CLASS_COUNTS_SQL)
