@@ -59,6 +59,12 @@ class Words:
     hash: np.ndarray      # 64-bit hash of the lower-cased word
     data: np.ndarray      # bytes of all texts, as given
     lower: np.ndarray     # the same with A-Z in lower case
+    sums: np.ndarray      # running hash sums over ``lower``, from which any stretch has its hash
+
+    def hash_of(self, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """Hashes of stretches of the lower-cased bytes."""
+        inverses = _base_powers(len(self.data) + 1)[1]
+        return mix((self.sums[start + length] - self.sums[start]) * inverses[start] + length.astype(np.uint64))
 
     @property
     def counts(self) -> np.ndarray:
@@ -104,11 +110,12 @@ def split_words(texts: pa.Array) -> Words:
     ends[:-1] &= ~solid[1:] | first[1:size]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     row = np.searchsorted(offsets, start, side="right") - 1
-    powers, inverses = _base_powers(size + 1)
+    powers, _ = _base_powers(size + 1)
     sums = np.zeros(size + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUE[lower] * powers[:size], out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * inverses[start] + (end - start).astype(np.uint64))
-    return Words(len(offsets) - 1, row, start, end - start, hashes, data, lower)
+    words = Words(len(offsets) - 1, row, start, end - start, start, data, lower, sums)
+    words.hash = words.hash_of(start, end - start)
+    return words
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
