@@ -54,44 +54,44 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
 
     ``docs`` has ``doc_id``, ``text_key`` and ``text``. Lines are ordered by document id, text hash
     and place. Of equal lines the first stays; it goes too if an earlier line is within ``edits``
-    changes of it.
+    changes of it. Until candidates are confirmed, lines travel as hashes only.
     """
     lines = docs.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(
-        F.length("line") >= min_chars)
-    place = F.struct(F.col("doc_id"), F.col("text_key"), F.col("at"))
-    keyed = lines.select(place.alias("place"), F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), F.reverse("line")).alias("b")).alias("key"), "line")
+        F.length("line") >= min_chars).withColumns({"id": F.xxhash64("line"), "check": F.xxhash64(F.lit(1), F.reverse("line"))})
     size = F.length("line")
-    distinct = written(keyed.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("n"), F.first("line").alias("line")), "lines")
-    slim = distinct.select("key", "first", F.array(*index_keys(F.col("line"), size, edits)).alias("own"),
-                           F.array(*probe_keys(F.col("line"), size, edits)).alias("probes"))
-    index = slim.select("key", "first", F.explode("own").alias("slot"))
-    probes = slim.select("key", "first", F.explode(F.array_distinct(F.filter("probes", lambda k: k.isNotNull()))).alias("slot"))
+    distinct = written(lines.groupBy("id", "check").agg(
+        F.min(F.struct("doc_id", "text_key", "at")).alias("first"), F.count("*").alias("n")), "lines")
+    own = lines.select("id", F.explode(F.array(*index_keys(F.col("line"), size, edits))).alias("slot"))
+    index = own.groupBy("slot").agg(F.min("id").alias("lead"), F.max("id").alias("last"))
+    probes = lines.select("id", F.explode(F.array_distinct(F.array_compact(F.array(*probe_keys(F.col("line"), size, edits))))).alias("slot"))
+    # Lines that share a slot with another. A line's own slots are among those it probes.
+    meetings = written(probes.join(index, "slot").where("id <> lead or id <> last").distinct(), "meetings")
+    wanted = meetings.select("id").union(meetings.select("lead")).distinct().join(distinct, "id")
+    texts = written(wanted.join(docs, F.col("first.doc_id").eqNullSafe(docs["doc_id"]) & (F.col("first.text_key") == docs["text_key"])).select(
+        "id", "check", "first", F.element_at(F.split("text", "\n"), F.col("first.at") + 1).alias("line")).dropDuplicates(["id", "check"]), "near-lines")
 
     def near(pairs: DataFrame) -> DataFrame:
-        """Later lines of the pairs that are confirmed."""
-        left = pairs.join(distinct.select(F.col("key").alias("later"), F.col("line").alias("x")), "later")
-        both = left.join(distinct.select(F.col("key").alias("earlier"), F.col("line").alias("y")), "earlier")
-        return both.where(F.levenshtein("x", "y", edits) >= 0).select("later").distinct()
-
-    # Most members of a large group are near its earliest line, so that pair is tried first and
-    # only lines which it leaves open meet the other lines of their slots.
-    shared = written(index.groupBy("slot").agg(F.min(F.struct("first", "key")).alias("lead"), F.count("*").alias("n")), "slots")
-    meetings = written(probes.join(shared, "slot").where("n > 1 or key <> lead.key"), "meetings")
-    order = F.col("first") > F.col("lead.first")
-    tried = meetings.where(F.col("key") != F.col("lead.key")).select(
-        F.when(order, F.col("key")).otherwise(F.col("lead.key")).alias("later"),
-        F.when(order, F.col("lead.key")).otherwise(F.col("key")).alias("earlier")).distinct()
-    settled = written(near(tried), "near-lines")
-    crowd = meetings.where("n > 1").select("slot", "key", "first")
-    pairs = crowd.alias("p").join(index.alias("i"), "slot").where("p.key <> i.key")
-    order = F.col("p.first") > F.col("i.first")
-    more = pairs.select(F.when(order, F.col("p.key")).otherwise(F.col("i.key")).alias("later"),
-                        F.when(order, F.col("i.key")).otherwise(F.col("p.key")).alias("earlier"))
-    more = more.join(settled, "later", "left_anti").distinct().exceptAll(tried)
-    gone = settled.union(near(more))
-    bad = distinct.join(gone, F.col("key") == F.col("later"), "left").where("n > 1 or later is not null").select(
-        "key", F.when(F.col("later").isNull(), F.col("first")).alias("stays"))
-    return keyed.select("key", "place").join(bad, "key").where(~F.col("place").eqNullSafe(F.col("stays"))).select("place.*")
+        """``id`` and ``check`` of the later lines of confirmed pairs (columns ``x`` and ``y``)."""
+        left = texts.select(F.col("id").alias("x"), F.struct("first", "id", "check").alias("one"), F.col("line").alias("written_one"))
+        right = texts.select(F.col("id").alias("y"), F.struct("first", "id", "check").alias("other"), F.col("line").alias("written_other"))
+        confirmed = pairs.join(left, "x").join(right, "y").where(F.levenshtein("written_one", "written_other", edits) >= 0)
+        return confirmed.select(F.greatest("one", "other").alias("later")).select("later.id", "later.check").distinct()
+
+    # Most lines of a large group are near any other, so each is first tried with its slot's leader;
+    # only lines that this leaves open meet the other lines of their slots.
+    tried = meetings.where("id <> lead").select(F.least("id", "lead").alias("x"), F.greatest("id", "lead").alias("y")).distinct()
+    settled = written(near(tried), "settled")
+    placed = meetings.where("lead <> last").join(texts.select("id", "check", "first", F.length("line").alias("size")), "id").join(
+        settled.withColumn("done", F.lit(True)), ["id", "check"], "left").select("slot", "id", "first", "size", F.col("done").isNull().alias("open"))
+    pairs = placed.where("open").alias("p").join(placed.alias("q"), "slot").where(
+        (F.col("q.first") < F.col("p.first")) & (F.abs(F.col("p.size") - F.col("q.size")) <= edits)).select(
+        F.least("p.id", "q.id").alias("x"), F.greatest("p.id", "q.id").alias("y")).distinct()
+    gone = settled.union(near(pairs)).distinct().withColumn("gone", F.lit(True))
+    bad = distinct.join(gone, ["id", "check"], "left").where("n > 1 or gone").select(
+        "id", "check", F.when(F.col("gone").isNull(), F.col("first")).alias("stays"))
+    place = F.struct("doc_id", "text_key", "at")
+    return lines.select("id", "check", place.alias("place")).join(bad, ["id", "check"]).where(
+        ~F.col("place").eqNullSafe(F.col("stays"))).select("place.*")
 
 
 def without_repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
