@@ -21,12 +21,17 @@ def _hash(line: Column, start: Column, length: Column) -> Column:
     return F.xxhash64(F.substring(line, start + 1, length))
 
 
+def _cut(size: Column, i: int, parts: int) -> Column:
+    """Where segment ``i`` begins: a whole fraction of the length."""
+    return F.call_function("div", size * i, F.lit(parts))
+
+
 def index_keys(line: Column, size: Column, edits: int) -> list[Column]:
     """Keys of a line's segments: (length, segment, content)."""
     parts = edits + 1
     keys = []
     for i in range(parts):
-        start, end = F.floor(size * i / parts), F.floor(size * (i + 1) / parts)
+        start, end = _cut(size, i, parts), _cut(size, i + 1, parts)
         keys.append(F.xxhash64(size, F.lit(i), _hash(line, start, end - start)))
     return keys
 
@@ -42,7 +47,7 @@ def probe_keys(line: Column, size: Column, edits: int) -> list[Column]:
     for shorter in range(edits + 1):
         other = size - shorter
         for i in range(parts):
-            start, end = F.floor(other * i / parts), F.floor(other * (i + 1) / parts)
+            start, end = _cut(other, i, parts), _cut(other, i + 1, parts)
             for move in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1):
                 keys.append(F.when((start + move >= 0) & (end + move <= size), F.xxhash64(
                     other, F.lit(i), _hash(line, start + move, end - start))))
@@ -56,37 +61,34 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
     and place. Of equal lines the first stays; it goes too if an earlier line is within ``edits``
     changes of it. Until candidates are confirmed, lines travel as hashes only.
     """
-    lines = docs.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(
-        F.length("line") >= min_chars).withColumns({"id": F.xxhash64("line"), "check": F.xxhash64(F.lit(1), F.reverse("line"))})
-    size = F.length("line")
+    lines = docs.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("at", "line")).withColumn(
+        "size", F.length("line")).where(F.col("size") >= min_chars).withColumns(
+        {"id": F.xxhash64("line"), "check": F.xxhash64(F.lit(1), F.reverse("line"))})
+    line, size = F.col("line"), F.col("size")
     distinct = written(lines.groupBy("id", "check").agg(
         F.min(F.struct("doc_id", "text_key", "at")).alias("first"), F.count("*").alias("n")), "lines")
-    own = lines.select("id", F.explode(F.array(*index_keys(F.col("line"), size, edits))).alias("slot"))
-    index = own.groupBy("slot").agg(F.min("id").alias("lead"), F.max("id").alias("last"))
-    probes = lines.select("id", F.explode(F.array_distinct(F.array_compact(F.array(*probe_keys(F.col("line"), size, edits))))).alias("slot"))
+    index = lines.select("id", F.explode(F.array(*index_keys(line, size, edits))).alias("slot")).groupBy("slot").agg(
+        F.min("id").alias("lead"), F.max("id").alias("last"))
+    probes = lines.select("id", F.explode(F.array(*probe_keys(line, size, edits))).alias("slot")).where("slot is not null")
     # Lines that share a slot with another. A line's own slots are among those it probes.
     meetings = written(probes.join(index, "slot").where("id <> lead or id <> last").distinct(), "meetings")
     wanted = meetings.select("id").union(meetings.select("lead")).distinct().join(distinct, "id")
     texts = written(wanted.join(docs, F.col("first.doc_id").eqNullSafe(docs["doc_id"]) & (F.col("first.text_key") == docs["text_key"])).select(
         "id", "check", "first", F.element_at(F.split("text", "\n"), F.col("first.at") + 1).alias("line")).dropDuplicates(["id", "check"]), "near-lines")
-
-    def near(pairs: DataFrame) -> DataFrame:
-        """``id`` and ``check`` of the later lines of confirmed pairs (columns ``x`` and ``y``)."""
-        left = texts.select(F.col("id").alias("x"), F.struct("first", "id", "check").alias("one"), F.col("line").alias("written_one"))
-        right = texts.select(F.col("id").alias("y"), F.struct("first", "id", "check").alias("other"), F.col("line").alias("written_other"))
-        confirmed = pairs.join(left, "x").join(right, "y").where(F.levenshtein("written_one", "written_other", edits) >= 0)
-        return confirmed.select(F.greatest("one", "other").alias("later")).select("later.id", "later.check").distinct()
+    one = texts.select("id", F.struct("first", "id", "check").alias("one"), F.col("line").alias("written_one"))
+    other = one.toDF("lead", "other", "written_other")
+    close = F.levenshtein("written_one", "written_other", edits) >= 0
 
     # Most lines of a large group are near any other, so each is first tried with its slot's leader;
-    # only lines that this leaves open meet the other lines of their slots.
-    tried = meetings.where("id <> lead").select(F.least("id", "lead").alias("x"), F.greatest("id", "lead").alias("y")).distinct()
-    settled = written(near(tried), "settled")
-    placed = meetings.where("lead <> last").join(texts.select("id", "check", "first", F.length("line").alias("size")), "id").join(
-        settled.withColumn("done", F.lit(True)), ["id", "check"], "left").select("slot", "id", "first", "size", F.col("done").isNull().alias("open"))
-    pairs = placed.where("open").alias("p").join(placed.alias("q"), "slot").where(
-        (F.col("q.first") < F.col("p.first")) & (F.abs(F.col("p.size") - F.col("q.size")) <= edits)).select(
-        F.least("p.id", "q.id").alias("x"), F.greatest("p.id", "q.id").alias("y")).distinct()
-    gone = settled.union(near(pairs)).distinct().withColumn("gone", F.lit(True))
+    # only lines that this leaves open look for an earlier one among the others of their slots.
+    tried = meetings.where("id <> lead").select("id", "lead").distinct()
+    settled = written(tried.join(one, "id").join(other, "lead").where(close).select(
+        F.greatest("one", "other").alias("later")).select("later.id", "later.check").distinct(), "settled")
+    crowd = meetings.where("lead <> last").select("slot", "id").join(one, "id").drop("id")
+    still = crowd.join(settled, (F.col("one.id") == settled["id"]) & (F.col("one.check") == settled["check"]), "left_anti")
+    earlier = crowd.toDF("slot", "other", "written_other")
+    found = still.join(earlier, (still["slot"] == earlier["slot"]) & (F.col("other.first") < F.col("one.first")) & close, "left_semi")
+    gone = settled.union(found.select("one.id", "one.check")).distinct().withColumn("gone", F.lit(True))
     bad = distinct.join(gone, ["id", "check"], "left").where("n > 1 or gone").select(
         "id", "check", F.when(F.col("gone").isNull(), F.col("first")).alias("stays"))
     place = F.struct("doc_id", "text_key", "at")

@@ -22,6 +22,8 @@ from sensorwatch.llm.words import mix, shingles, slices, split_words
 BINS = 128
 MISS = 1e-4          # chance that no band proposes a pair exactly at the threshold
 MEMBERS = 64         # texts compared with one leader in one group
+PRINT_BITS = 4       # bits that a short print keeps of each coordinate
+CAUTION = 4          # standard errors by which a short print may be off before a pair is passed over
 
 
 def band_plan(percent: int, bins: int = BINS, miss: float = MISS) -> tuple[int, int]:
@@ -31,6 +33,13 @@ def band_plan(percent: int, bins: int = BINS, miss: float = MISS) -> tuple[int,
     return bins // rows, rows
 
 
+def print_distance(percent: int, bins: int = BINS) -> int:
+    """Differing bits of two short prints up to which a pair may still reach the similarity."""
+    apart = bins * (1 - percent / 100)
+    spread = (PRINT_BITS / 2) ** 2 * apart * percent / 100 + apart * PRINT_BITS / 4
+    return int(apart * PRINT_BITS / 2 + CAUTION * spread**0.5)
+
+
 def sketch(row: np.ndarray, element: np.ndarray, n_rows: int, bins: int = BINS) -> np.ndarray:
     """One array of ``bins`` coordinates per text; texts without elements keep the largest value."""
     empty = np.uint64(2**64 - 1)
@@ -50,7 +59,9 @@ def sketch(row: np.ndarray, element: np.ndarray, n_rows: int, bins: int = BINS)
 
 
 def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per text: set size, a 128-bit print of the set, and one key per band.
+    """Per text: set size, a 128-bit print of the set, one key per band, and a short print.
+
+    The short print holds a few bits of every coordinate, so equal bits estimate the similarity.
 
     ``docs`` has ``doc_id``, ``text_key`` and ``text``.
     """
@@ -66,7 +77,11 @@ def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
             for k in range(2):
                 sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(element + np.uint64(77 + k)), dtype=np.uint64)])
                 prints[:, k] = sums[ends[1:]] - sums[ends[:-1]]
-            coordinates = sketch(row, element, n)[:, :bands * rows].reshape(n, bands, rows)
+            drawn = sketch(row, element, n)
+            short = np.zeros((n, BINS * PRINT_BITS // 64), dtype=np.uint64)
+            for j in range(BINS):
+                short[:, j % short.shape[1]] = (short[:, j % short.shape[1]] << np.uint64(PRINT_BITS)) | (mix(drawn[:, j]) >> np.uint64(64 - PRINT_BITS))
+            coordinates = drawn[:, :bands * rows].reshape(n, bands, rows)
             keys = np.zeros((n, bands), dtype=np.uint64)
             for j in range(rows):
                 keys = mix(keys * np.uint64(31) + coordinates[:, :, j])
@@ -75,9 +90,10 @@ def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 "n_shingles": pa.array(sizes.astype(np.int64)),
                 "set_print": pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), n, [None, pa.py_buffer(prints.tobytes())]).cast(pa.binary()),
                 "bands": pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * bands, pa.array(keys.view(np.int64).ravel())),
+                "short": pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * short.shape[1], pa.array(short.view(np.int64).ravel())),
             })
 
-    return docs.mapInArrow(run, "doc_id long, text_key long, n_shingles long, set_print binary, bands array<long>")
+    return docs.mapInArrow(run, "doc_id long, text_key long, n_shingles long, set_print binary, bands array<long>, short array<long>")
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -150,11 +166,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     placed = written(members.join(known, F.col("one.doc_id") == F.col("node"), "left").select(
         "band", "key", "one", "leader", "n_shingles", F.coalesce("component", "one.doc_id").alias("component")), "placed")
     led = placed.where("one = leader").select("band", "key", F.col("component").alias("led"))
-    apart = placed.join(led, ["band", "key"]).where("component <> led")
-    x, y = apart.alias("x"), placed.where("one <> leader").alias("y")
-    more = x.join(y, ["band", "key"]).where(
-        "x.component <> y.component and 100 * least(x.n_shingles, y.n_shingles) >= "
-        f"{percent} * greatest(x.n_shingles, y.n_shingles)").select(
+    apart = placed.join(led, ["band", "key"]).where("component <> led").drop("led")
+    prints = filled.select(F.struct("doc_id", "text_key").alias("one"), "short").dropDuplicates(["one"])
+    open_buckets = apart.select("band", "key").distinct()
+    x = apart.join(prints, "one").alias("x")
+    y = placed.where("one <> leader").join(open_buckets, ["band", "key"], "left_semi").join(prints, "one").alias("y")
+    differing = sum(F.bit_count(F.col("x.short")[i].bitwiseXOR(F.col("y.short")[i])) for i in range(BINS * PRINT_BITS // 64))
+    more = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
+                  & (100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
+                  & (differing <= print_distance(percent))).select(
         F.least("x.one", "y.one").alias("leader"), F.greatest("x.one", "y.one").alias("member")).distinct()
     copies = filled.join(classes.select("set_print", "n_shingles", F.col("first.doc_id").alias("a")), ["set_print", "n_shingles"])
     every = links.union(confirmed(more, docs, words, percent)).union(copies.select("a", F.col("doc_id").alias("b")))
