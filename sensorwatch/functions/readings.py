@@ -9,7 +9,7 @@ from sensorwatch import schema as S
 
 # ISO-8601 date, optionally followed by T, a time with up to six fraction digits, and Z or a
 # numeric offset. Anything else (other layouts, junk) is not an event time.
-ISO_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?)?$"
+ISO_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?)?\z"
 
 # Six-digit ISO local time, as the producer writes event times.
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -22,16 +22,36 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+# The payload goes in front of a closing mark in an array: text after the object, a second object or
+# an object that is cut short then leaves no array of exactly these two.
+_CLOSED = "array<struct<batch_id variant, city variant, temperature variant, timestamp variant, _end boolean>>"
+
+
 def payload(value: str | Column = "value") -> Column:
     """Parse a message value (bytes) into the four-field reading struct.
 
-    The payload is read as UTF-8 text; invalid UTF-8 gives a null payload, so the record decodes to
-    four nulls rather than to text with replacement characters. Parsing is permissive: a field of
-    the wrong type is null, and a value that is not one JSON object gives four nulls.
+    The payload must be one JSON object in valid UTF-8, else the struct is null. A field is null
+    when it is missing or of another type: ``batch_id`` is text or an integer, ``temperature`` a
+    number (bare NaN and infinities included), ``city`` and ``timestamp`` are text.
     """
     text = _c(value).cast("string")
-    clean = F.when(F.is_valid_utf8(text), text)
-    return F.from_json(clean, S.READING)
+    closed = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(',{"_end":true}]')))
+    parsed = F.from_json(closed, _CLOSED, {"allowSingleQuotes": "false"})
+
+    def typed(field: Column, kinds: str, as_type: str) -> Column:
+        return F.when(F.schema_of_variant(field).rlike(kinds), F.try_variant_get(field, "$", as_type))
+
+    def reading(items: Column) -> Column:
+        one = items[0]
+        fields = F.struct(
+            typed(one["batch_id"], r"^(STRING|BIGINT|DECIMAL\(\d+,0\))$", "string").alias("batch_id"),
+            typed(one["city"], "^STRING$", "string").alias("city"),
+            typed(one["temperature"], "^(BIGINT|DOUBLE|FLOAT|DECIMAL.*)$", "double").alias("temperature"),
+            typed(one["timestamp"], "^STRING$", "string").alias("timestamp"))
+        return F.when((F.size(items) == 2) & items[1]["_end"], fields)
+
+    # Binding the parsed array to a lambda's variable keeps it from being parsed once per field.
+    return F.transform(F.array(parsed), reading)[0]
 
 
 def event_time(text: str | Column) -> Column:

@@ -35,5 +35,5 @@ def landed_reason(batch_id: str = "batch_id", city: str = "city", temperature: s
         .when(t.isNull(), F.lit("missing_temperature"))
         .when(~is_finite(t), F.lit("bad_temperature"))
         .when(ts.isNull(), F.lit("bad_timestamp"))
-        .when(b.isNull() | ~b.rlike(r"^[0-9]+$"), F.lit("bad_batch_id"))
+        .when(b.isNull() | ~b.rlike(r"^[0-9]+\z"), F.lit("bad_batch_id"))
     )

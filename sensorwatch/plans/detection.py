@@ -302,15 +302,6 @@ SELECT "partition", "offset", kafka_timestamp, batch_id, city, temperature, even
 FROM labelled"""
 
 
-def simulated_readings(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """Load-test readings shaped like the stored topic: one per record, with the record's round,
-    city and event-time text, and a temperature drawn from the simulator's mixture."""
-    from sensorwatch.sources.generate import simulate_like
-    rows = decode_readings(tables.messages(spark, tables_dir), keep=["partition", "offset"])
-    rows = rows.withColumn("row_id", F.concat_ws("/", "partition", "offset"))
-    return simulate_like(rows, seed).select("partition", "offset", "batch_id", "city", "temperature", "timestamp")
-
-
 def publish(messages: DataFrame, folder: str | None = None, servers: str | None = None,
             topic: str = "field-temperatures", **client: str) -> None:
     """Write key/value messages to a topic (``servers``) or to a message folder (Parquet).

@@ -10,48 +10,13 @@ from sensorwatch.functions import readings as R
 from sensorwatch.plans.common import ONE_DECIMAL_SQL, materialise
 from sensorwatch.sources import tables
 
-# Profiles are configuration and are inlined as literals up to this many rows. Verdict counts for a
-# larger table take the ranked path below; labelling every reading refuses one.
-MAX_PROFILES = 1000
 # Temperatures beyond this magnitude (infinities) share the outermost one-degree pieces.
 _PIECE_CLAMP = 1e15
 
 
-def _profile_rows(spark: SparkSession, tables_dir: str):
-    profiles = tables.profiles(spark, tables_dir)
-    rows = profiles.limit(MAX_PROFILES + 1).collect()
-    if len(rows) > MAX_PROFILES:
-        raise ValueError(f"more than {MAX_PROFILES} threshold profiles")
-    return rows
-
-
-def _with_profiles(df: DataFrame, rows) -> DataFrame:
-    """Each row repeated once per profile, the profile settings inlined as literals."""
-    structs = [F.struct(F.lit(r["profile"]).alias("profile"), F.lit(r["low_threshold"]).alias("low"),
-                        F.lit(r["high_threshold"]).alias("high"), F.lit(r["unit"]).alias("unit"))
-               for r in rows]
-    return df.withColumn("_p", F.explode(F.array(*structs))).select("*", "_p.*").drop("_p")
-
-
-def _inline_profiles(spark: SparkSession, tables_dir: str, limit: int):
-    """The profile rows when there are at most ``limit`` of them, else None."""
-    rows = tables.profiles(spark, tables_dir).limit(limit + 1).collect()
-    return rows if len(rows) <= limit else None
-
-
-def profile_class_counts(spark: SparkSession, tables_dir: str, max_inline: int = MAX_PROFILES) -> DataFrame:
-    """Readings per verdict under every profile. Readings are counted per temperature first, so
-    the profiles multiply a table of distinct temperatures, not the readings. A profile table of
-    more than ``max_inline`` rows is counted by threshold lookups instead (``ranked_class_counts``).
-    """
-    readings = tables.landed(spark, tables_dir)
-    rows = _inline_profiles(spark, tables_dir, max_inline)
-    if rows is None:
-        return ranked_class_counts(readings, tables.profiles(spark, tables_dir))
-    per_value = readings.groupBy("temperature").agg(F.count(F.lit(1)).alias("c"))
-    verdicts = _with_profiles(per_value, rows).withColumn(
-        "anomaly_type", R.classify("temperature", F.col("low"), F.col("high")))
-    return verdicts.groupBy("profile", "anomaly_type").agg(F.sum("c").alias("n_readings"))
+def profile_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings per verdict under every profile."""
+    return ranked_class_counts(tables.landed(spark, tables_dir), tables.profiles(spark, tables_dir))
 
 
 def _is_ordered(c):
@@ -125,9 +90,10 @@ def ranked_class_counts(readings: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def classify_by_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed reading labelled under every profile, described in the profile's unit."""
-    rows = _profile_rows(spark, tables_dir)
+    settings = tables.profiles(spark, tables_dir).select(
+        "profile", F.col("low_threshold").alias("low"), F.col("high_threshold").alias("high"), "unit")
     base = tables.landed(spark, tables_dir).select("source_file", "line_no", "temperature")
-    verdicts = _with_profiles(base, rows).withColumn(
+    verdicts = base.crossJoin(settings).withColumn(
         "anomaly_type", R.classify("temperature", F.col("low"), F.col("high")))
     verdicts = verdicts.withColumn("is_anomaly", R.is_anomaly("anomaly_type")).withColumn(
         "anomaly_details", R.describe("anomaly_type", "temperature", F.col("unit")))

@@ -76,14 +76,18 @@ def city_zscore_outliers(spark: SparkSession, tables_dir: str, limit: float = 3.
 
 
 def learned_city_thresholds(spark: SparkSession, tables_dir: str, min_readings: int = 200,
-                            low_q: float = 0.005, high_q: float = 0.995, accuracy: int = 10000) -> DataFrame:
-    """Per-city low and high thresholds learned as the ``low_q`` and ``high_q`` quantiles."""
-    rows = _finite_by_city(spark, tables_dir, distinct=True)
-    out = rows.groupBy("city").agg(
-        F.count(F.lit(1)).alias("n_readings"),
-        F.percentile_approx("temperature", [low_q, high_q], accuracy).alias("q"))
-    return out.where(F.col("n_readings") >= min_readings).select(
-        "city", "n_readings", F.col("q")[0].alias("low_threshold"), F.col("q")[1].alias("high_threshold"))
+                            low_q: float = 0.005, high_q: float = 0.995) -> DataFrame:
+    """Per-city low and high thresholds: the temperatures whose ranks are nearest to ``low_q`` and
+    ``high_q`` of the city's readings, found from counts per temperature."""
+    counts = _finite_by_city(spark, tables_dir, distinct=True).groupBy("city", "temperature").agg(F.count(F.lit(1)).alias("c"))
+    city = Window.partitionBy("city")
+    ranked = counts.withColumn("n", F.sum("c").over(city)).withColumn("upto", F.sum("c").over(city.orderBy("temperature")))
+
+    def at_rank(q: float):
+        return F.min(F.when(F.col("upto") >= F.greatest(F.lit(1), F.floor(F.col("n") * q + 0.5)), F.col("temperature")))
+
+    return ranked.where(F.col("n") >= min_readings).groupBy("city").agg(
+        F.max("n").alias("n_readings"), at_rank(low_q).alias("low_threshold"), at_rank(high_q).alias("high_threshold"))
 
 
 def _value_counts(spark: SparkSession, tables_dir: str, keys=()) -> DataFrame:
@@ -96,8 +100,7 @@ def _value_counts(spark: SparkSession, tables_dir: str, keys=()) -> DataFrame:
     return materialise(spark, counts, "value-counts")
 
 
-def temperature_clusters(spark: SparkSession, tables_dir: str, centres=(-40.0, 20.0, 50.0),
-                         max_rounds: int = 100) -> DataFrame:
+def temperature_clusters(spark: SparkSession, tables_dir: str, centres=(-40.0, 20.0, 50.0)) -> DataFrame:
     """One-dimensional k-means from the given starting centres until no assignment changes.
 
     Each round is one aggregation over the distinct-value table; only k centres reach the driver.
@@ -106,7 +109,7 @@ def temperature_clusters(spark: SparkSession, tables_dir: str, centres=(-40.0, 2
     values = _value_counts(spark, tables_dir)
     current = [float(c) for c in centres]
     previous_members = None
-    for _ in range(max_rounds):
+    while True:
         dist = [F.abs(F.col("temperature") - F.lit(c)) for c in current]
         assign = F.lit(len(current) - 1)
         for i in reversed(range(len(current) - 1)):
@@ -131,13 +134,14 @@ def temperature_clusters(spark: SparkSession, tables_dir: str, centres=(-40.0, 2
         rows, "cluster int, centre double, n_readings bigint, min_temperature double, max_temperature double")
 
 
-def mixture_share_estimate(spark: SparkSession, tables_dir: str, rounds: int = 25,
+def mixture_share_estimate(spark: SparkSession, tables_dir: str, settled: float = 0.001,
                            start=((-40.0, 5.0, 0.1), (20.0, 6.0, 0.8), (50.0, 5.0, 0.1))) -> DataFrame:
     """Per city, shares of cold, normal and hot readings from a three-part Gaussian mixture fitted
     by expectation maximisation over the city's distinct temperatures and their counts.
 
     Every round is a distributed aggregation per city; the per-city parameters are checkpointed
-    each round so the plan does not grow with the number of rounds.
+    each round so the plan does not grow with the number of rounds. Rounds end when no city's share
+    moves by more than ``settled``.
     """
     values = _value_counts(spark, tables_dir, keys=("city",))
     names = ["cold", "normal", "hot"]
@@ -148,7 +152,8 @@ def mixture_share_estimate(spark: SparkSession, tables_dir: str, rounds: int = 2
     checkpoint_root(spark)
     params = params.checkpoint()
     floor_sd = 0.05
-    for _ in range(rounds):
+    moved = 1.0
+    while moved > settled:
         joined = values.join(params.drop("n_readings"), "city")
         dens = {}
         for k in names:
@@ -172,7 +177,10 @@ def mixture_share_estimate(spark: SparkSession, tables_dir: str, rounds: int = 2
             cols += [F.coalesce(mu, F.lit(0.0)).alias(f"mu_{k}"),
                      F.coalesce(F.sqrt(F.greatest(var, F.lit(0.0))), F.lit(floor_sd)).alias(f"sd_{k}"),
                      (s / F.col("n_readings")).alias(f"w_{k}")]
-        params = sums.select(*cols).checkpoint()
+        new = sums.select(*cols).checkpoint()
+        change = F.greatest(*[F.abs(F.col(f"new.w_{k}") - F.col(f"old.w_{k}")) for k in names])
+        moved = new.alias("new").join(params.alias("old"), "city").agg(F.max(change)).first()[0] or 0.0
+        params = new
     return params.select(
         "city", "n_readings",
         F.col("w_normal").alias("share_normal"), F.col("w_hot").alias("share_hot"),

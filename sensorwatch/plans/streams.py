@@ -19,17 +19,16 @@ from sensorwatch.plans.common import DECODED_MESSAGES_SQL, utc
 from sensorwatch.plans.history import LATEST_READING_SQL
 from sensorwatch.session import run_folder
 from sensorwatch.sources.landing import read_landing
-from sensorwatch.sources.messages import read_message_folder, spread_width
+from sensorwatch.sources.messages import read_message_table
+from sensorwatch.sources.tables import table_path
 from sensorwatch.streaming import jobs, sinks
 
 NOW = sinks.AVAILABLE_NOW
-DUMP = "sensor_messages.parquet"
 
 
 def message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored message dump of a tables folder as a stream (every file in the first batch),
-    spread over the cluster's cores when its files split into fewer scan tasks than that."""
-    return read_message_folder(spark, tables_dir, glob=DUMP, spread_to=spread_width(spark, tables_dir, DUMP))
+    """The stored message dump of a tables folder as a stream (every file in the first batch)."""
+    return read_message_table(spark, table_path(tables_dir, "sensor_messages"))
 
 
 def _folders(spark: SparkSession, name: str, work_dir: str | None) -> tuple[str, str]:

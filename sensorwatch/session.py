@@ -51,6 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         app = spark.sparkContext.applicationId
         root = _LOCAL_ROOTS.get(app)
         if root is None:
+            if not spark.sparkContext.master.startswith("local"):
+                raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
             root = _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="sensorwatch-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))

@@ -31,10 +31,8 @@ def read_landing(spark: SparkSession, folder: str, max_files_per_trigger: int |
     lines = files.select(rel.alias("source_file"),
                          F.posexplode(F.split(F.col("value"), "\r?\n")).alias("i", "line"))
     lines = lines.where(F.trim(F.col("line")) != "")
-    parsed = F.from_json(F.col("line"), S.READING)
-    return lines.select(
-        "source_file", (F.col("i") + 1).cast("int").alias("line_no"),
-        *[parsed.getField(f).alias(f) for f in ("batch_id", "city", "temperature", "timestamp")])
+    return lines.select("source_file", (F.col("i") + 1).cast("int").alias("line_no"),
+                        F.inline(F.array(F.from_json("line", S.READING))))
 
 
 def _escape(text: str) -> str:

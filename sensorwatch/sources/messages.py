@@ -49,38 +49,29 @@ def read_topic_range(spark: SparkSession, offsets: dict[int, tuple[int, int]], s
 
 
 def read_message_folder(spark: SparkSession, folder: str, glob: str | None = None,
-                        max_files_per_trigger: int | None = None, spread_to: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Stored message records (Parquet, topic record schema) in ``folder`` as a stream.
 
     Each file is taken once; ``glob`` selects file names, ``max_files_per_trigger`` caps a batch.
-    ``spread_to`` round-robins each micro-batch over that many tasks, for folders of few large
-    files that would otherwise be decoded by one task each.
     """
     reader = spark.readStream.schema(S.MESSAGE)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(folder)
-    return stream.repartition(spread_to) if spread_to else stream
+    return reader.parquet(folder)
 
 
-def scan_tasks(spark: SparkSession, folder: str, glob: str | None = None) -> int:
-    """How many tasks a batch scan of the folder's current message files would take.
+def read_message_table(spark: SparkSession, path: str) -> DataFrame:
+    """A stored message table as a stream, whether it is one file or a folder of part files.
 
-    Only file listing and split planning run; no data is read.
+    Spark streams folders only, so a single file is picked out of its folder by name.
     """
-    reader = spark.read.schema(S.MESSAGE)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(folder).rdd.getNumPartitions()
-
-
-def spread_width(spark: SparkSession, folder: str, glob: str | None = None) -> int | None:
-    """The core count when the folder's files split into fewer scan tasks than there are cores,
-    else None: a folder of many files is decoded where it is read, without a shuffle."""
-    cores = spark.sparkContext.defaultParallelism
-    return cores if scan_tasks(spark, folder, glob) < cores else None
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(target).isDirectory():
+        return read_message_folder(spark, path)
+    folder, _, name = path.rpartition("/")
+    return read_message_folder(spark, folder, glob=name)
 
 
 def ingest(spark: SparkSession, folder: str | None = None, glob: str | None = None, **topic) -> DataFrame:

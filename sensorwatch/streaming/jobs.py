@@ -210,13 +210,14 @@ def start_daily_stats(labelled: DataFrame, table: str, checkpoint: str,
 
 def start_dedupe(labelled: DataFrame, path: str, checkpoint: str, delay: str = S.LATENESS,
                  trigger: str | None = S.TRIGGER) -> StreamingQuery:
-    """Drop repeated readings (same batch_id, city, temperature and event time) on the stream,
-    keeping state only within the lateness bound. Readings without an event time pass unchanged."""
+    """Drop repeated readings (same batch_id, city, temperature and event time) on the stream.
+
+    Copies are sent moments after each other, so state is kept by record time within ``delay``; a
+    reading that arrives long after its event time still passes.
+    """
     keys = ["batch_id", "city", "temperature", "timestamp"]
-    timed = labelled.where(F.col("timestamp").isNotNull()).withWatermark("timestamp", delay)
-    unique = timed.dropDuplicatesWithinWatermark(keys)
-    untimed = labelled.where(F.col("timestamp").isNull())
-    return sinks.write_parquet(unique.unionByName(untimed), path, checkpoint, trigger)
+    unique = labelled.withWatermark("kafka_timestamp", delay).dropDuplicatesWithinWatermark(keys)
+    return sinks.write_parquet(unique, path, checkpoint, trigger)
 
 
 def anomaly_alerts(labelled: DataFrame) -> DataFrame:

@@ -88,5 +88,9 @@ def write_parquet(df: DataFrame, path: str, checkpoint: str, trigger: str | None
 
 
 def read_csv_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV output folder back with its schema; quoted line breaks are kept."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    """Read a CSV output folder back with its schema; quoted line breaks are kept.
+
+    Nulls are written as nothing and empty text as a pair of quotes. Naming a null text that no
+    output holds makes the reader keep the two apart.
+    """
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").option("nullValue", "\u0001").csv(path)

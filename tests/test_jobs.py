@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sensorwatch import schema as S
 from sensorwatch.operators.detection import detect
 from sensorwatch.plans import detection, history
-from sensorwatch.plans.streams import DUMP
+
 from sensorwatch.sources import tables
 from sensorwatch.sources.messages import read_message_folder
 from sensorwatch.streaming import jobs, sinks
@@ -67,7 +67,7 @@ def test_daily_stats_do_not_count_redelivered_records(spark, sf0001):
 
 def test_failed_output_stops_the_others(spark, sf0001):
     root = tempfile.mkdtemp(prefix="fail-")
-    labelled = detect(read_message_folder(spark, sf0001, glob=DUMP))
+    labelled = detect(read_message_folder(spark, sf0001, glob="sensor_messages.parquet"))
     good = sinks.write_readings(labelled, os.path.join(root, "ok"), os.path.join(root, "ok-chk"), trigger="1 second")
 
     def boom(batch, batch_id):
@@ -167,7 +167,7 @@ def test_command_line_drains_a_folder(spark, sf0001, tmp_path):
     opts = topic_options(servers="b:9092", max_per_trigger=1000, request_timeout_ms="60000")
     assert opts["maxOffsetsPerTrigger"] == "1000" and opts["failOnDataLoss"] == "false"
     assert opts["startingOffsets"] == "latest" and opts["kafka.request.timeout.ms"] == "60000"
-    messages = read_message_folder(spark, args.folder, glob=DUMP)
+    messages = read_message_folder(spark, args.folder, glob="sensor_messages.parquet")
     jobs.run_detection(messages, args.output, args.checkpoints, trigger=NOW, console=False)
     back = sinks.read_csv_output(spark, jobs.output_paths(args.output, args.checkpoints)["all_readings"][0],
                                  S.ALL_READINGS)

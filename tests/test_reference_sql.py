@@ -78,7 +78,6 @@ def test_late_window_drops_across_many_blocks(spark, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_ranked_profile_counts_match_reference_sql(spark, scale):
-    # No profile is inlined, so every count comes from threshold lookups.
     tables_dir = os.path.join(data_root(), scale)
-    assert_same_rows(prof.profile_class_counts(spark, tables_dir, max_inline=0), tables_dir,
+    assert_same_rows(prof.profile_class_counts(spark, tables_dir), tables_dir,
                      prof.PROFILE_CLASS_COUNTS_SQL)

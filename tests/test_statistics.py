@@ -52,10 +52,12 @@ def test_learned_thresholds_in_band(spark, sf001):
     for r in got:
         vals = exact[r["city"]]
         n = len(vals)
-        lo, hi = _rank_range(vals, r["low_threshold"])
-        assert lo <= 0.006 * n + 1 and hi >= 0.004 * n
-        lo, hi = _rank_range(vals, r["high_threshold"])
-        assert lo <= 0.996 * n + 1 and hi >= 0.994 * n
+        for name, low, high in (("low_threshold", 4, 6), ("high_threshold", 994, 996)):
+            lo, hi = _rank_range(vals, r[name])
+            ranks = range(-(-low * n // 1000), high * n // 1000 + 1)
+            # A band without a whole rank leaves only the rank nearest to its middle.
+            allowed = ranks or [max(1, int((low + high) * n / 2000 + 0.5))]
+            assert any(lo <= rank <= hi for rank in allowed)
         assert r["low_threshold"] <= r["high_threshold"]
 
 

@@ -45,9 +45,7 @@ def _expected_csv_rows(spark, tables_dir, anomalies_only=False):
 
 
 def _comparable(df, cols):
-    # Empty text and null both read back from CSV as null.
-    return df.select(*[F.when(F.col(c).cast("string") != "", F.col(c)).alias(c) if c in ("city", "batch_id")
-                       else F.col(c) for c in cols])
+    return df.select(*cols)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
