@@ -102,10 +102,14 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         "*", F.octet_length("payload").cast("long").alias("size"), F.sha2("payload", 256).alias("digest"))
     first = pages.where((F.col("size") >= REVISIT_BYTES) & F.col("page_id").isNotNull()).groupBy("digest").agg(
         F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
-    planned = pages.join(first, "digest", "left").withColumn(
-        "refers_to", F.when(F.col("first") < F.col("page_id"), F.col("first"))).select(
-        url_key(F.col("url")).cast("binary").alias("key"), "page_id", "url", "size", "digest", "refers_to",
-        F.when(F.col("refers_to").isNull(), F.col("payload")).alias("payload"))
+    # References travel as small rows of their own and are sorted just before the pages they belong
+    # to, so payloads are shuffled once only.
+    keyed = pages.withColumn("key", url_key(F.col("url")).cast("binary"))
+    references = keyed.select("key", "page_id", "digest").join(first, "digest").where("first < page_id").select(
+        "key", "page_id", F.lit(None).cast("string").alias("url"), F.lit(0).cast("long").alias("size"), "digest",
+        F.col("first").alias("refers_to"), F.lit(None).cast("binary").alias("payload")).distinct()
+    planned = references.union(keyed.select(
+        "key", "page_id", "url", "size", "digest", F.lit(None).cast("long").alias("refers_to"), "payload"))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,6 +120,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         keys: list[bytes] = []
         archive = index = None
         name, at, index_at, block_at = "", 0, 0, 0
+        owner, references = None, {}      # references of the page at hand, by digest
 
         def close_block() -> None:
             nonlocal index_at, block_at
@@ -132,6 +137,11 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {c: batch.column(c)[i].as_py() for c in batch.schema.names}
+                if (row["key"], row["page_id"]) != owner:
+                    owner, references = (row["key"], row["page_id"]), {}
+                if row["refers_to"] is not None:
+                    references[row["digest"]] = row["refers_to"]
+                    continue
                 if archive is None or at >= ARCHIVE_BYTES:
                     if archive is not None:
                         close_block()
@@ -140,7 +150,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                     name, at, index_at, block_at = uuid.uuid4().hex, 0, 0, 0
                     archive = store.open_output_stream(f"{root}/{name}.warc.gz", compression=None)
                     index = store.open_output_stream(f"{root}/{name}.cdx.gz", compression=None)
-                data = _member(record(row["page_id"], row["url"], row["payload"] or b"", row["size"], row["digest"], row["refers_to"], date))
+                data = _member(record(row["page_id"], row["url"], row["payload"] or b"", row["size"], row["digest"], references.get(row["digest"]), date))
                 archive.write(data)
                 # Keys are percent-free text without line breaks or tabs once written in hex.
                 lines.append(b"%s\t%d\t%d" % (row["key"].hex().encode(), at, len(data)))
@@ -156,7 +166,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             columns["n"] = pa.array(columns["n"], pa.int32())
             yield pa.record_batch({c: v if isinstance(v, pa.Array) else pa.array(v, pa.binary() if c.endswith("key") else None) for c, v in columns.items()})
 
-    return written(planned.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id").mapInArrow(run, DIRECTORY), "directory")
+    return written(planned.repartitionByRange("key", "page_id").sortWithinPartitions(
+        "key", "page_id", F.col("refers_to").asc_nulls_last()).mapInArrow(run, DIRECTORY), "directory")
 
 
 def read_records(directory: DataFrame, folder: str, keys: list[bytes] | None = None) -> DataFrame:
