@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorwatch.llm.common import id_fold, sum_arrays, table
+from sensorwatch.llm.common import id_fold, sum_arrays, table, written
 from sensorwatch.llm.words import Words, slices, split_words
 
 # Letters that a written character may stand for; an empty reading drops the character.
@@ -193,7 +193,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, fold: Column, model: np.n
     beginnings, so the company such words happen to keep is not held against clean texts.
     """
     marked = labels.where("toxic in (0, 1) and doc_id is not null").where(fold).groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(marked, "doc_id")
+    # Three passes read the labelled texts, so they are brought together once.
+    texts = written(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
+        marked.hint("merge"), "doc_id").select("label", "text"), "labelled-texts")
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache: dict[str, str] = {}
