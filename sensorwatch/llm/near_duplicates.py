@@ -4,6 +4,10 @@ Each text's distinct word shingles are thrown into a fixed number of bins over s
 hashing; the second half of the rounds visits every bin in turn, so no bin stays empty and equal
 coordinates estimate the Jaccard similarity with concentration. Bands of coordinates propose pairs;
 each proposal is confirmed on the full shingle sets. Texts with equal sets are handled as one.
+
+A band that many texts share is not compared pair by pair. All are compared with its most central
+text; those that this leaves apart can only be linked if they share something that the central text
+lacks, or if both hold enough of it, and only such pairs are compared further.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorwatch.llm.common import group_bounds, table, whole_groups, written
@@ -22,8 +26,7 @@ from sensorwatch.llm.words import mix, shingles, slices, split_words
 BINS = 128
 MISS = 1e-4          # chance that no band proposes a pair exactly at the threshold
 MEMBERS = 64         # texts compared with one leader in one group
-PRINT_BITS = 4       # bits that a short print keeps of each coordinate
-CAUTION = 4          # standard errors by which a short print may be off before a pair is passed over
+MAP_WORDS = 4        # 64-bit words in a map of the hash places that some shingles fall on
 
 
 def band_plan(percent: int, bins: int = BINS, miss: float = MISS) -> tuple[int, int]:
@@ -33,13 +36,6 @@ def band_plan(percent: int, bins: int = BINS, miss: float = MISS) -> tuple[int,
     return bins // rows, rows
 
 
-def print_distance(percent: int, bins: int = BINS) -> int:
-    """Differing bits of two short prints up to which a pair may still reach the similarity."""
-    apart = bins * (1 - percent / 100)
-    spread = (PRINT_BITS / 2) ** 2 * apart * percent / 100 + apart * PRINT_BITS / 4
-    return int(apart * PRINT_BITS / 2 + CAUTION * spread**0.5)
-
-
 def sketch(row: np.ndarray, element: np.ndarray, n_rows: int, bins: int = BINS) -> np.ndarray:
     """One array of ``bins`` coordinates per text; texts without elements keep the largest value."""
     empty = np.uint64(2**64 - 1)
@@ -59,9 +55,7 @@ def sketch(row: np.ndarray, element: np.ndarray, n_rows: int, bins: int = BINS)
 
 
 def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per text: set size, a 128-bit print of the set, one key per band, and a short print.
-
-    The short print holds a few bits of every coordinate, so equal bits estimate the similarity.
+    """Per text: set size, a 128-bit print of the set, and one key per band.
 
     ``docs`` has ``doc_id``, ``text_key`` and ``text``.
     """
@@ -78,9 +72,6 @@ def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(element + np.uint64(77 + k)), dtype=np.uint64)])
                 prints[:, k] = sums[ends[1:]] - sums[ends[:-1]]
             drawn = sketch(row, element, n)
-            short = np.zeros((n, BINS * PRINT_BITS // 64), dtype=np.uint64)
-            for j in range(BINS):
-                short[:, j % short.shape[1]] = (short[:, j % short.shape[1]] << np.uint64(PRINT_BITS)) | (mix(drawn[:, j]) >> np.uint64(64 - PRINT_BITS))
             coordinates = drawn[:, :bands * rows].reshape(n, bands, rows)
             keys = np.zeros((n, bands), dtype=np.uint64)
             for j in range(rows):
@@ -90,31 +81,34 @@ def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 "n_shingles": pa.array(sizes.astype(np.int64)),
                 "set_print": pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), n, [None, pa.py_buffer(prints.tobytes())]).cast(pa.binary()),
                 "bands": pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * bands, pa.array(keys.view(np.int64).ravel())),
-                "short": pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * short.shape[1], pa.array(short.view(np.int64).ravel())),
             })
 
-    return docs.mapInArrow(run, "doc_id long, text_key long, n_shingles long, set_print binary, bands array<long>, short array<long>")
+    return docs.mapInArrow(run, "doc_id long, text_key long, n_shingles long, set_print binary, bands array<long>")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets reach the similarity, as links ``(a, b)``.
+def compared(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Compare the full shingle sets of ``leader`` and ``member``, structs of ``doc_id`` and ``text_key``.
 
-    ``pairs`` has ``leader`` and ``member``, each a struct of ``doc_id`` and ``text_key``. A leader
+    Returns ``leader``, ``member``, ``size`` of the member's set, ``shared``, ``linked``, and for
+    leaders of several texts ``added``: the first shingles, in hash order, that the leader lacks. Two
+    members that are similar enough through such shingles have one of these in common. ``lacks`` and
+    ``adds`` are bit maps of where the hashes fall that only the leader or only the member has. A leader
     of many texts is compared in groups of about ``MEMBERS``, each with its own copy of the leader.
     """
-    sized = pairs.groupBy("leader").agg(F.ceil(F.count("*") / MEMBERS).cast("int").alias("parts"))
+    sized = pairs.groupBy("leader").agg(F.count("*").alias("members"))
     spread = pairs.join(sized, "leader").select(
-        "leader", "member", F.pmod(F.xxhash64("member"), F.col("parts")).alias("part"))
-    wanted = spread.select("leader", "part", F.col("member").alias("one"), F.lit(1).alias("place")).union(
-        spread.select("leader", "part", F.col("leader").alias("one"), F.lit(0).alias("place")).distinct())
+        "leader", "member", (F.col("members") > 1).alias("crowd"),
+        F.pmod(F.xxhash64("member"), F.ceil(F.col("members") / MEMBERS)).cast("int").alias("part"))
+    wanted = spread.select("leader", "crowd", "part", F.col("member").alias("one"), F.lit(1).alias("place")).union(
+        spread.select("leader", "crowd", "part", F.col("leader").alias("one"), F.lit(0).alias("place")).distinct())
     rows = wanted.select(
-        F.col("leader.doc_id").alias("leader"), F.col("leader.text_key").alias("leader_key"), "part", "place",
+        F.col("leader.doc_id").alias("leader"), F.col("leader.text_key").alias("leader_key"), "crowd", "part", "place",
         F.col("one.doc_id").alias("doc_id"), F.col("one.text_key").alias("text_key")).join(docs, ["doc_id", "text_key"])
     keys = ["leader", "leader_key", "part"]
 
     def compare(group: pa.Table) -> Iterator[pa.RecordBatch]:
         bounds = group_bounds(*(group.column(k).to_numpy() for k in keys))
-        ids = group.column("doc_id").to_numpy()
+        crowd = group.column("crowd").to_numpy()
         sizes, elements = [], []
         for piece in slices(iter(group.select(["text"]).combine_chunks().to_batches()), "text"):
             row, element = shingles(split_words(piece.column("text")), words)
@@ -122,22 +116,77 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
             elements.append(element)
         size, element = np.concatenate(sizes), np.concatenate(elements)
         ends = np.concatenate([[0], np.cumsum(size)])
-        a, b = [], []
+        shared, n_added = np.zeros(len(size), np.int64), np.zeros(len(size), np.int64)
+        union, added = np.ones(len(size), np.int64), []
+        places = 64 * MAP_WORDS
+        lacks, adds = np.zeros((2, len(size), places), dtype=bool)
         for lo, hi in zip(bounds[:-1], bounds[1:]):
             first, rest = element[ends[lo]:ends[lo + 1]], element[ends[lo + 1]:ends[hi]]
-            if not len(first) or hi - lo < 2:
+            if not len(first) or not len(rest):
                 continue
-            at = np.minimum(np.searchsorted(first, rest), len(first) - 1)
-            shared = np.concatenate([[0], np.cumsum(first[at] == rest)])
-            shared = shared[ends[lo + 2:hi + 1] - ends[lo + 1]] - shared[ends[lo + 1:hi] - ends[lo + 1]]
-            linked = 100 * shared >= percent * (len(first) + size[lo + 1:hi] - shared)
-            b.append(ids[lo + 1:hi][linked])
-            a.append(np.full(linked.sum(), ids[lo]))
-        if a:
-            yield pa.record_batch({"a": pa.array(np.concatenate(a)), "b": pa.array(np.concatenate(b))})
-
-    return (rows.repartition(*keys).sortWithinPartitions(*keys, "place")
-            .mapInArrow(whole_groups(keys, compare, rows=512), "a long, b long"))
+            own, owner = size[lo + 1:hi], np.repeat(np.arange(hi - lo - 1), size[lo + 1:hi])
+            known = first[np.minimum(np.searchsorted(first, rest), len(first) - 1)] == rest
+            shared[lo + 1:hi] = np.bincount(owner[known], minlength=hi - lo - 1)
+            union[lo + 1:hi] = len(first) + own - shared[lo + 1:hi]
+            if crowd[lo]:
+                at = owner * places + (rest % np.uint64(places)).astype(np.int64)
+                held, new = (np.bincount(at[which], minlength=(hi - lo - 1) * places).reshape(-1, places) for which in (known, ~known))
+                lacks[lo + 1:hi] = held < np.bincount((first % np.uint64(places)).astype(np.int64), minlength=places)
+                adds[lo + 1:hi] = new > 0
+                owner, fresh = owner[~known], rest[~known]
+                place = np.arange(len(fresh)) - np.searchsorted(owner, owner)
+                telling = place <= own[owner] - -(-percent * own[owner] // 100)
+                n_added[lo + 1:hi] = np.bincount(owner[telling], minlength=hi - lo - 1)
+                added.append(fresh[telling])
+        lists = pa.ListArray.from_arrays(
+            np.concatenate([[0], np.cumsum(n_added)]).astype(np.int32), pa.array(np.concatenate([np.zeros(0, np.uint64), *added]).view(np.int64)))
+        maps = {name: pa.ListArray.from_arrays(np.arange(len(size) + 1, dtype=np.int32) * MAP_WORDS, pa.array(np.packbits(bits, axis=1).view(np.int64).ravel()))
+                for name, bits in (("lacks", lacks), ("adds", adds))}
+        member = pa.array(group.column("place").to_numpy() == 1)
+        yield pa.record_batch({
+            **{k: group.column(k).combine_chunks() for k in ("leader", "leader_key", "doc_id", "text_key", "crowd")},
+            "size": pa.array(size.astype(np.int64)), "shared": pa.array(shared),
+            "linked": pa.array(100 * shared >= percent * union), "added": lists, **maps}).filter(member)
+
+    found = (rows.repartition(*keys).sortWithinPartitions(*keys, "place").mapInArrow(
+        whole_groups(keys, compare, rows=512),
+        "leader long, leader_key long, doc_id long, text_key long, crowd boolean, size long, shared long, linked boolean, added array<long>, "
+        "lacks array<long>, adds array<long>"))
+    return found.select(F.struct(F.col("leader").alias("doc_id"), F.col("leader_key").alias("text_key")).alias("leader"),
+                        F.struct("doc_id", "text_key").alias("member"), "crowd", "size", "shared", "linked", "added", "lacks", "adds")
+
+
+def left_open(tested: DataFrame, percent: int) -> DataFrame:
+    """Pairs of one leader's members that may be linked although the leader has not joined them.
+
+    What two members share lies in the leader's set or outside it. If nothing outside is shared, each
+    must hold enough of the leader's set; otherwise they have one of their ``added`` in common. The bit
+    maps bound both parts from above, closely where members differ little from their leader.
+    """
+    known = components(tested.where("linked").select(F.col("leader.doc_id").alias("a"), F.col("member.doc_id").alias("b")))
+    unsettled = tested.where("crowd and not linked").select("leader").distinct()
+    crowd = written(tested.where("crowd").join(unsettled, "leader", "left_semi").join(
+        known, F.col("member.doc_id") == F.col("node"), "left").select(
+        "leader", "member", "size", "shared", "linked", "added", "lacks", "adds", F.coalesce("component", "member.doc_id").alias("component")), "crowds")
+
+    def pairs(x: DataFrame, y: DataFrame, keys: list[str], most: str) -> DataFrame:
+        """``most`` is the largest number of shingles that x and y can share."""
+        same = [F.col(f"x.{k}") == F.col(f"y.{k}") for k in keys]
+        return x.where("not linked").alias("x").join(y.alias("y"), [
+            *same, F.expr("x.component <> y.component and (y.linked or x.member < y.member)"),
+            F.expr(f"{100 + percent} * ({most}) >= {percent} * (x.size + y.size)")]).select(
+            F.least("x.member", "y.member").alias("leader"), F.greatest("x.member", "y.member").alias("member"))
+
+    def only(one: str, other: str, bits: str) -> str:
+        """Places of one map that the other leaves empty: so many shingles at least are not shared."""
+        return " + ".join(f"bit_count({one}.{bits}[{i}] & ~{other}.{bits}[{i}])" for i in range(MAP_WORDS))
+
+    within = f"least(x.shared - ({only('y', 'x', 'lacks')}), y.shared - ({only('x', 'y', 'lacks')}))"
+    beyond = f"least(x.size - x.shared - ({only('x', 'y', 'adds')}), y.size - y.shared - ({only('y', 'x', 'adds')}))"
+    plain = crowd.drop("added")
+    marked = crowd.withColumn("added", F.explode("added"))
+    return pairs(plain, plain, ["leader"], within).union(
+        pairs(marked, marked, ["leader", "added"], f"{within} + {beyond}")).distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -154,30 +203,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     filled = drawn.where("n_shingles > 0 and doc_id is not null")
     classes = filled.groupBy("set_print", "n_shingles").agg(
         F.min(F.struct("doc_id", "text_key", "bands")).alias("first"))
-    banded = classes.select(
-        F.struct("first.doc_id", "first.text_key").alias("one"), "n_shingles", F.posexplode("first.bands").alias("band", "key"))
-    shared = written(banded.groupBy("band", "key").agg(F.min("one").alias("leader"), F.count("*").alias("n")).where("n > 1"), "buckets")
-    members = written(banded.join(shared, ["band", "key"]), "proposals")
-    pairs = members.where("one <> leader").select("leader", F.col("one").alias("member")).distinct()
-    links = written(confirmed(pairs, docs, words, percent), "links")
-
-    # Texts a bucket's leader did not reach are compared with the bucket's other components.
-    known = components(links)
-    placed = written(members.join(known, F.col("one.doc_id") == F.col("node"), "left").select(
-        "band", "key", "one", "leader", "n_shingles", F.coalesce("component", "one.doc_id").alias("component")), "placed")
-    led = placed.where("one = leader").select("band", "key", F.col("component").alias("led"))
-    apart = placed.join(led, ["band", "key"]).where("component <> led").drop("led")
-    prints = filled.select(F.struct("doc_id", "text_key").alias("one"), "short").dropDuplicates(["one"])
-    open_buckets = apart.select("band", "key").distinct()
-    x = apart.join(prints, "one").alias("x")
-    y = placed.where("one <> leader").join(open_buckets, ["band", "key"], "left_semi").join(prints, "one").alias("y")
-    differing = sum(F.bit_count(F.col("x.short")[i].bitwiseXOR(F.col("y.short")[i])) for i in range(BINS * PRINT_BITS // 64))
-    more = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
-                  & (100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
-                  & (differing <= print_distance(percent))).select(
-        F.least("x.one", "y.one").alias("leader"), F.greatest("x.one", "y.one").alias("member")).distinct()
+    banded = classes.select(F.struct("first.doc_id", "first.text_key").alias("one"), F.posexplode("first.bands").alias("band", "key"))
+    crowded = banded.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
+    # The text that meets most others leads, since it is likely to be near most of them.
+    company = F.sum("n").over(Window.partitionBy("one")).alias("company")
+    members = written(banded.join(crowded, ["band", "key"]).select("band", "key", "one", company), "proposals")
+    leaders = members.groupBy("band", "key").agg(F.max(F.struct("company", "one"))["one"].alias("leader"))
+    pairs = members.join(leaders, ["band", "key"]).where("one <> leader").select("leader", F.col("one").alias("member")).distinct()
+    tested = written(compared(pairs, docs, words, percent), "tested")
+    more = written(left_open(tested, percent), "open-pairs")
+    links = tested.select("leader", "member", "linked").union(compared(more, docs, words, percent).select("leader", "member", "linked"))
     copies = filled.join(classes.select("set_print", "n_shingles", F.col("first.doc_id").alias("a")), ["set_print", "n_shingles"])
-    every = links.union(confirmed(more, docs, words, percent)).union(copies.select("a", F.col("doc_id").alias("b")))
+    every = links.where("linked").select(F.col("leader.doc_id").alias("a"), F.col("member.doc_id").alias("b")).union(copies.select("a", F.col("doc_id").alias("b")))
     final = components(every)
     return drawn.join(final, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "text_key", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
