@@ -105,19 +105,18 @@ def _message_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timed.withColumn("reason", message_reason())
 
 
-def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records unfit for detection, each with the first reason that applies."""
-    checked = _message_checks(spark, tables_dir)
-    return checked.where(F.col("reason").isNotNull()).select(
-        "partition", "offset", "kafka_timestamp", "reason", "value")
+def quarantine_bad_messages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Records unfit for detection, each with the first reason that applies, written to the
+    ``quarantine`` folder of ``out_dir`` (a fresh one unless given) and read back."""
+    return split_messages(spark, tables_dir, out_dir or run_folder(spark, "bad-messages"))[0]
 
 
 def split_messages(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Write quarantined records to their own folder; return (quarantined, valid labelled readings)."""
+    """Write quarantined records to a new folder of their own; return (quarantined, valid labelled readings)."""
     checked = _message_checks(spark, tables_dir)
     bad_dir = os.path.join(out_dir, "quarantine")
     checked.where(F.col("reason").isNotNull()).select(
-        "partition", "offset", "kafka_timestamp", "reason", "value").write.mode("overwrite").parquet(bad_dir)
+        "partition", "offset", "kafka_timestamp", "reason", "value").write.parquet(bad_dir)
     good = D.label(checked.where(F.col("reason").isNull()).drop("reason", "timestamp_text", "value"))
     return spark.read.parquet(bad_dir), good
 
@@ -135,20 +134,19 @@ def _landed_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed.withColumn("event_time", event_time(F.col("timestamp"))).withColumn("reason", landed_reason())
 
 
-def validate_landed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed lines unfit for detection, each with the first reason that applies."""
-    checked = _landed_checks(spark, tables_dir)
-    return checked.where(F.col("reason").isNotNull()).select(
-        "source_file", "line_no", "reason", "batch_id", "city", "temperature", "timestamp")
+def validate_landed_readings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Landed lines unfit for detection, each with the first reason that applies, written to the
+    ``quarantine`` folder of ``out_dir`` (a fresh one unless given) and read back."""
+    return split_landed(spark, tables_dir, out_dir or run_folder(spark, "bad-lines"))[0]
 
 
 def split_landed(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Write quarantined lines to their own folder; return (quarantined, valid labelled lines)."""
+    """Write quarantined lines to a new folder of their own; return (quarantined, valid labelled lines)."""
     checked = _landed_checks(spark, tables_dir)
     bad_dir = os.path.join(out_dir, "quarantine")
     checked.where(F.col("reason").isNotNull()).select(
         "source_file", "line_no", "reason", "batch_id", "city", "temperature", "timestamp",
-    ).write.mode("overwrite").parquet(bad_dir)
+    ).write.parquet(bad_dir)
     valid = checked.where(F.col("reason").isNull()).withColumn("timestamp", F.col("event_time"))
     return spark.read.parquet(bad_dir), D.label(valid).select(*LANDED_LABELLED)
 
