@@ -2,7 +2,8 @@
 
 Rules name a host and a path beginning; the longest that fits decides. Hosts without a rule are
 judged by two personalised PageRanks over host links: trust flows along links from hosts with
-allowed pages, distrust flows against them from hosts with blocked ones.
+allowed pages, distrust flows against them from hosts with blocked ones. A host is a source of each
+in the measure of its pages that the rules allow or block.
 """
 
 from __future__ import annotations
@@ -40,11 +41,12 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, settled
     """Personalised PageRanks: ``kind``, ``host`` and ``rank`` once the ranks move less than ``settled``.
 
     ``links`` has ``kind``, ``a``, ``b`` and ``n`` links; ``seeds`` has ``kind``, ``host`` and
-    ``weight``. Each kind is a graph of its own. Rank that reaches a host without links ends there.
+    ``weight``. Each kind is a graph of its own, but the weights of all kinds share one scale, so
+    ranks of different kinds compare. Rank that reaches a host without links ends there.
     A few steps run between two writes; each pass over the links costs one join and one sum.
     """
-    total = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
-    start = written(seeds.join(total, "kind").select("kind", "host", ((1 - damping) * F.col("weight") / F.col("total")).alias("rank")), "seeds")
+    total = seeds.agg(F.sum("weight").alias("total"))
+    start = written(seeds.crossJoin(F.broadcast(total)).select("kind", "host", ((1 - damping) * F.col("weight") / F.col("total")).alias("rank")), "seeds")
     out = links.groupBy("kind", "a").agg(F.sum("n").alias("all"))
     shares = written(links.join(out, ["kind", "a"]).select(
         "kind", F.col("a").alias("host"), "b", (damping * F.col("n") / F.col("all")).alias("share")), "shares")
@@ -89,14 +91,14 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     split = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "html")
     ruled = split.withColumn("found", rule_for(F.col("host"), F.col("path"), rules))
     links = written(host_links(split), "host-links")
-    # Hosts seed the side that more than half of their pages fall on by rule.
+    # Shares rather than numbers of pages, so that large hosts don't outweigh the others.
     verdict = F.col("found.verdict")
     marked = ruled.where("host <> ''").groupBy("host").agg(
-        F.count("*").alias("pages"), F.count_if(verdict == "allow").alias("allow"), F.count_if(verdict == "block").alias("block"))
-    seeds = marked.select("host", F.explode(F.create_map(F.lit("trust"), "allow", F.lit("distrust"), "block")).alias("kind", "weight"), "pages")
+        (F.count_if(verdict == "allow") / F.count("*")).alias("allow"), (F.count_if(verdict == "block") / F.count("*")).alias("block"))
+    seeds = marked.select("host", F.explode(F.create_map(F.lit("trust"), "allow", F.lit("distrust"), "block")).alias("kind", "weight"))
     both = links.select(F.lit("trust").alias("kind"), "a", "b", "n").union(
         links.select(F.lit("distrust"), F.col("b"), F.col("a"), F.col("n")))
-    ranks = spread(both, seeds.where("2 * weight > pages").select("kind", "host", "weight"))
+    ranks = spread(both, seeds.where("weight > 0").select("kind", "host", "weight"))
     standing = ranks.groupBy(F.col("host").alias("of")).agg(
         F.sum(F.when(F.col("kind") == "trust", F.col("rank"))).alias("trust"),
         F.sum(F.when(F.col("kind") == "distrust", F.col("rank"))).alias("distrust"))

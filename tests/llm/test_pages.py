@@ -56,3 +56,13 @@ def test_url_verdicts(spark):
     # A rule's path begins with "/", which a bare host does not have.
     assert found[11] == ("net", "", None, found[11][3])
     assert judge_urls(pages.limit(0)).count() == 0
+
+
+def test_few_ruled_pages_speak_for_their_host(spark):
+    rules = (("block", "io", "/bad/"), ("allow", "io", "/good/"))
+    paths = {"pills.io": ["bad/1", "2", "3", "4"], "fine.io": ["good/1", "2", "3", "4"], "mixed.io": ["bad/1", "good/1", "good/2", "good/3", "2"]}
+    rows = [(f"http://{host}/{path}", "") for host, own in paths.items() for path in own]
+    rows.append(("http://fan.com/", '<a href="http://pills.io/2">to</a>'))
+    pages = spark.createDataFrame(rows, "url string, html string").withColumn("page_id", F.monotonically_increasing_id())
+    verdicts = {(r.host, r.verdict) for r in judge_urls(pages, rules).where("rule is null").collect()}
+    assert verdicts == {("pills.io", "block"), ("fine.io", "allow"), ("mixed.io", "allow"), ("fan.com", "block")}
