@@ -1,8 +1,8 @@
 """Toxic texts, found after undoing disguised spelling.
 
 Disguised words are read through a noisy channel: each written character may stand for letters
-(``1`` for i or l, ``$`` for s), repeats may be emphasis, and single letters in a row may be one
-spaced-out word. Viterbi decoding picks the most likely letters under a character trigram model of
+(``1`` for i or l, ``$`` for s), repeats may be emphasis, and single letters in a row may be
+spaced-out words. Viterbi decoding picks the most likely letters under a character trigram model of
 all documents. The restored words, beside the plain ones, are then scored by how often labelled
 toxic and clean texts hold them or words that begin alike.
 """
@@ -30,17 +30,20 @@ BEGINNINGS = (4, 5, 6)       # bytes
 STRONG = 0.7                 # toxic share from which a word explains why a text is toxic
 CAUTION = 3.0                # standard errors by which a word's toxic share is marked down
 FEWEST = 3                   # toxic texts that must hold a word before it tells anything
-LONGEST = 40                 # bytes; longer words are never taken as disguised
+KEPT = 40                    # characters up to which a written form is remembered with its reading
+JOINED = 3                   # neighbouring pieces of a spaced-out row that are also read as one word
 DROP, READ = math.log(0.05), math.log(0.3)
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[97:123] = _LETTER[128:] = True
+_FIRST = np.ones(256, dtype=bool)       # first byte of a character
+_FIRST[128:192] = False
 _SIGN = np.zeros(256, dtype=bool)
 _SIGN[[ord(c) for c in READINGS]] = True
 
 
 def _code(letter: str) -> int:
-    return ord(letter) - 97 if "a" <= letter <= "z" else 26
+    return ord(letter) - 97 if "a" <= letter <= "z" else 27 if letter == " " else 26
 
 
 def letter_model(docs: DataFrame) -> np.ndarray:
@@ -70,8 +73,8 @@ def letter_model(docs: DataFrame) -> np.ndarray:
     return np.log((counts + 20 * backed[None]) / (counts.sum(axis=2, keepdims=True) + 20))
 
 
-def restore(word: str, model: np.ndarray) -> str:
-    """The likeliest letters behind a written word.
+def restore(word: str, model: np.ndarray, edges: bool = False) -> str:
+    """The likeliest letters behind a written word, or behind several if ``edges`` may lie inside.
 
     Runs of three or more equal characters may stand for one or two. Characters without a reading
     (dots, dashes) are dropped.
@@ -89,15 +92,20 @@ def restore(word: str, model: np.ndarray) -> str:
             readings = [(r, READ if r else DROP) for r in READINGS[char]]
         else:
             readings = [("", 0.0)]
+        between = [[("", 0.0), (" ", 0.0)]] if edges else []
         if run >= 3:
-            steps.append([(r * k, cost) for r, cost in readings for k in (1, 2)])
+            shapes = ("{0}", "{0}{0}") + (("{0} {0}", "{0}{0} {0}", "{0} {0}{0}") if edges else ())
+            steps += [[(shape.format(r), cost) for r, cost in readings for shape in shapes]] + between
         else:
-            steps += [readings] * run
+            steps += ([readings] + between) * run
         at = end
-    best = {(27, 27): (0.0, "")}
+    if edges:
+        steps.pop()
+    # Each state keeps its last letters and a link to what came before, so long words take linear time.
+    best = {(27, 27): (0.0, None)}
     for readings in steps:
-        found: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, text) in best.items():
+        found: dict[tuple[int, int], tuple[float, tuple]] = {}
+        for (a, b), (score, past) in best.items():
             for letters, cost in readings:
                 total, x, y = score + cost, a, b
                 for letter in letters:
@@ -105,38 +113,64 @@ def restore(word: str, model: np.ndarray) -> str:
                     total += model[x, y, z]
                     x, y = y, z
                 if (x, y) not in found or total > found[x, y][0]:
-                    found[x, y] = (total, text + letters)
+                    found[x, y] = (total, (past, letters))
         best = found
-    return max((score + model[a, b, 27], text) for (a, b), (score, text) in best.items())[1]
+    past = best[max(best, key=lambda state: best[state][0] + model[state[0], state[1], 27])][1]
+    text = []
+    while past:
+        past, letters = past
+        text.append(letters)
+    return "".join(reversed(text))
+
+
+def readings_of(form: str, model: np.ndarray) -> str:
+    """Words that a written form may stand for, with spaces between.
+
+    A form with spaces is a row of single letters. It is read as one word, and as several: each
+    piece by itself and joined with its neighbours, since a rare word may fall into pieces.
+    """
+    if " " not in form:
+        return restore(form, model)
+    letters = form.replace(" ", "")
+    pieces = restore(letters, model, edges=True).split()
+    joined = ["".join(pieces[i:i + n]) for n in range(1, JOINED + 1) for i in range(len(pieces) - n + 1)]
+    return " ".join([restore(letters, model), *joined])
+
+
+def tripled(data: np.ndarray) -> np.ndarray:
+    """Marks the last byte of each letter that stands for the third time in a row."""
+    same = np.zeros(len(data), dtype=bool)
+    if len(data) > 2:
+        same[2:] = (data[2:] == data[1:-1]) & (data[2:] == data[:-2]) & _LETTER[data[2:]]
+    wide = np.flatnonzero(data >= 194)
+    for size, low, high in ((2, 194, 224), (3, 224, 240), (4, 240, 245)):
+        at = wide[(data[wide] >= low) & (data[wide] < high) & (wide + 3 * size <= len(data))]
+        for byte in range(2 * size):
+            at = at[data[at + byte] == data[at + byte + size]]
+        same[at + 3 * size - 1] = True
+    return same
 
 
 def disguised(words: Words) -> tuple[np.ndarray, list[str]]:
-    """Words that may hide another, and rows of single letters: (text, written form)."""
+    """Words that may hide another, and rows of single letters with spaces between: (text, written form)."""
     def inside(flags: np.ndarray) -> np.ndarray:
         sums = np.concatenate([[0], np.cumsum(flags)])
         return sums[words.start + words.length] - sums[words.start]
 
     data = words.lower
-    letters, signs = inside(_LETTER[data]), inside(_SIGN[data])
-    same = np.zeros(len(data), dtype=bool)
-    if len(data) > 2:
-        same[2:] = (data[2:] == data[1:-1]) & (data[2:] == data[:-2]) & _LETTER[data[2:]]
-    marks = inside(~_LETTER[data]) - signs
-    odd = (letters > 0) & (words.length <= LONGEST) & ((signs > 0) | (inside(same) > 0) | ((marks >= 2) & (marks >= letters - 1)))
+    letters, signs, length = inside(_LETTER[data] & _FIRST[data]), inside(_SIGN[data]), inside(_FIRST[data])
+    marks = length - letters - signs
+    odd = (letters > 0) & ((signs > 0) | (inside(tripled(data)) > 0) | ((marks >= 2) & (marks >= letters - 1)))
     at = np.flatnonzero(odd)
     rows, forms = [words.row[at]], [w.decode("utf-8", "replace") for w in words.take(at).to_pylist()]
-    single = (letters + signs == 1) & (words.length <= 2)
-    edge = np.flatnonzero(np.diff(np.concatenate([[False], single, [False]]).astype(np.int8)))
-    spelled = []
-    for lo, hi in zip(edge[::2], edge[1::2]):
-        if hi - lo < 3:
-            continue
-        for row in np.unique(words.row[lo:hi]):
-            own = np.flatnonzero(words.row[lo:hi] == row) + lo
-            if len(own) >= 3:
-                spelled.append((row, b"".join(words.take(own[:LONGEST]).to_pylist()).decode("utf-8", "replace")))
-    rows.append(np.array([r for r, _ in spelled], dtype=np.int64))
-    return np.concatenate(rows), forms + [s for _, s in spelled]
+    single = (letters + signs == 1) & (length <= 2)
+    # Rows of single letters end where the text does.
+    change = np.flatnonzero((single[1:] != single[:-1]) | (words.row[1:] != words.row[:-1])) + 1
+    edge = np.concatenate([[0], change, [len(single)]])
+    long = np.flatnonzero((np.diff(edge) >= 3) & single[edge[:-1]]) if len(single) else []
+    spelled = [b" ".join(words.take(np.arange(edge[i], edge[i + 1])).to_pylist()).decode("utf-8", "replace") for i in long]
+    rows.append(words.row[edge[long]] if len(long) else np.zeros(0, np.int64))
+    return np.concatenate(rows), forms + spelled
 
 
 def marks_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -168,12 +202,17 @@ def restored_marks(words: Words, model: np.ndarray, cache: dict[str, str]) -> tu
     hidden, forms = disguised(words)
     if not forms:
         return row, mark
+    found = []
     for form in forms:
-        if form not in cache:
-            if len(cache) > 200_000:
-                cache.clear()
-            cache[form] = restore(form, model)
-    own, more = marks_of(split_words(pa.array([cache[f] for f in forms])))
+        reading = cache.get(form)
+        if reading is None:
+            reading = readings_of(form, model)
+            if len(form) <= KEPT:
+                if len(cache) > 200_000:
+                    cache.clear()
+                cache[form] = reading
+        found.append(reading)
+    own, more = marks_of(split_words(pa.array(found)))
     return np.concatenate([row, hidden[own]]), np.concatenate([mark, more])
 
 

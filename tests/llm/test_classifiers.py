@@ -52,6 +52,26 @@ def test_toxic_words_are_found_behind_disguise(spark):
     assert toxicity_scores(docs.limit(0), model, *train_toxicity(docs, labels.limit(0), F.lit(True), model)).count() == 0
 
 
+def test_spaced_out_words_are_found_among_others(spark):
+    rng = random.Random(4)
+    bad = [*BAD, "brüznok"]       # invented like the others
+    prose = lambda n: [rng.choice([*WORDS, "a"]) for _ in range(n)]
+    train = [(i, " ".join(prose(20) + ([bad[i % 3]] if i % 4 == 0 else []) + prose(20))) for i in range(600)]
+    spaced = lambda *words: " ".join("".join(words))
+    hidden = [
+        "a " + spaced("grubnak"), spaced("market", "florzit"), spaced("grubnak", "florzit"), spaced("brüznok"), "a " + spaced("brüznok"),
+        spaced(*["bridge"] * 10, "florzit"), "grub" + "n" * 60 + "ak", "br" + "ü" * 5 + "znok", "b.r.ü.z.n.o.k",
+    ]
+    clean = [spaced("market", "bridge"), "a " + spaced("river"), spaced(*["stone"] * 20), "appl" + "e" * 60 + "s"]
+    held = [(1000 + i, " ".join([*prose(20), form, "people", *prose(20)])) for i, form in enumerate(hidden + clean)]
+    docs = spark.createDataFrame(train + held, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(600)], "doc_id long, toxic int")
+    model = letter_model(docs)
+    got = toxicity_scores(docs, model, *train_toxicity(docs, labels, F.lit(True), model)).where("doc_id >= 1000").collect()
+    found = {r.doc_id - 1000 for r in got if r.score >= 0.3}
+    assert found == set(range(len(hidden)))
+
+
 def test_language_model_beats_word_frequencies(spark):
     rng = random.Random(3)
 
