@@ -9,6 +9,7 @@ the wanted recall, measured on vectors placed at that similarity.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -141,24 +142,15 @@ def _linked_in_blocks(blocks: DataFrame, size: int, tables: int, cosine: float)
             .mapInArrow(whole_groups(keys, run, rows=2048), "id long, n long, least long"))
 
 
-def similar_vectors(vectors: DataFrame, cosine: float = 0.9, recall: float = RECALL) -> DataFrame:
-    """Per row of ``vectors``: ``vec_id``, ``n_links``, ``component_id``, ``kept``.
-
-    Two vectors are linked when their cosine is at least ``cosine``. Vectors that are null, empty or
-    zero, hold null or non-finite components, or differ in length from the commonest length link
-    with nothing, and so do rows without an id. Repeated rows count once as partners. Equal vectors
-    are compared once, with their number. An empty table gives an empty result.
-    """
-    units = written(unit_vectors(vectors), "units")
-    lengths = units.where("unit is not null and vec_id is not null").groupBy(F.octet_length("unit").alias("bytes")).count()
-    common = lengths.orderBy(F.desc("count"), F.desc("bytes")).first()
-    if common is None:
-        return units.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    usable = units.where((F.octet_length("unit") == common["bytes"]) & F.col("vec_id").isNotNull())
+def _described(usable: DataFrame, size: int, cosine: float, recall: float) -> DataFrame:
+    """Links and component of each distinct vector among vectors of one length: ``of``, ``n_links``, ``component_id``."""
     classes = written(usable.distinct().groupBy("unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
-    size = common["bytes"] // 8
-    sample = classes.orderBy(F.xxhash64("id"), "id").limit(FIT_ROWS).select("unit").toArrow()
-    centre, projection, bits = learn_tables(_stack(sample.column("unit"), np.float64, size), classes.count(), cosine, recall)
+    n = classes.count()
+    if n > BUCKET_ROWS:
+        sample = classes.orderBy(F.xxhash64("id"), "id").limit(FIT_ROWS).select("unit").toArrow()
+        centre, projection, bits = learn_tables(_stack(sample.column("unit"), np.float64, size), n, cosine, recall)
+    else:     # one bucket holds them all
+        centre, projection, bits = np.zeros(size), np.zeros((size, 1)), 1
 
     hashed = written(_hashed(classes, centre, projection, bits), "codes")
     crowded = hashed.groupBy("place", "code").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 1")
@@ -170,9 +162,27 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.9, recall: float = REC
     found = written(_linked_in_blocks(blocks, size, projection.shape[1] // bits, cosine), "found")
     partners = found.groupBy("id").agg(F.sum("n").alias("n"))
     named = components(found.select(F.col("id").alias("a"), F.col("least").alias("b")))
-    described = classes.join(partners, "id", "left").join(named, F.col("id") == F.col("node"), "left").select(
+    return classes.join(partners, "id", "left").join(named, F.col("id") == F.col("node"), "left").select(
         F.col("unit").alias("of"), (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"),
         F.coalesce("component", "id").alias("component_id"))
+
+
+def similar_vectors(vectors: DataFrame, cosine: float = 0.9, recall: float = RECALL) -> DataFrame:
+    """Per row of ``vectors``: ``vec_id``, ``n_links``, ``component_id``, ``kept``.
+
+    Two vectors are linked when their cosine is at least ``cosine``. Vectors that are null, empty or
+    zero, or hold null or non-finite components link with nothing, and so do rows without an id.
+    Vectors of different length have no cosine, so each length is searched by itself. Repeated rows
+    count once as partners. Equal vectors are compared once, with their number. An empty table gives
+    an empty result.
+    """
+    units = written(unit_vectors(vectors), "units")
+    usable = units.where("unit is not null and vec_id is not null")
+    lengths = sorted(row.bytes for row in usable.select(F.octet_length("unit").alias("bytes")).distinct().collect())
+    if not lengths:
+        return units.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    described = reduce(DataFrame.union, [
+        _described(usable.where(F.octet_length("unit") == n), n // 8, cosine, recall) for n in lengths])
     matched = units.join(described, (F.col("unit") == F.col("of")) & F.col("vec_id").isNotNull(), "left")
     component = F.coalesce("component_id", "vec_id")
     return matched.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),

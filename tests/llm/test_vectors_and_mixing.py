@@ -31,6 +31,18 @@ def test_links_match_all_cosines(spark):
     assert similar_vectors(frame.limit(0)).count() == 0
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, rng.standard_normal(24).tolist()) for i in range(300)]
+    for first, size in ((1000, 16), (2000, 1), (3000, 40)):     # a vector, a longer copy, a near copy and its opposite
+        vector = rng.standard_normal(size)
+        rows += [(first, vector.tolist()), (first + 1, (3 * vector).tolist()), (first + 2, (vector * 1.01 + 1e-3 * vector[0]).tolist()), (first + 3, (-vector).tolist())]
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert len(got) == len(rows)
+    for first in (1000, 2000, 3000):
+        assert [got[first + i] for i in range(4)] == [(2, first, True), (2, first, False), (2, first, False), (0, first + 3, True)]
+
+
 def test_mix_meets_targets_and_repeats(spark):
     rows = [(i, " ".join(["word"] * (i % 37)), "big" if i % 3 else f"s{i % 4}", i) for i in range(3000)]
     rows += [(9001, None, "big", 0), (9002, "", None, 0), (9003, "a b c", None, 0), (9003, "a b c", None, 0), (None, "x y", "big", 0)]
