@@ -26,7 +26,7 @@ from sensorwatch.llm.common import table
 from sensorwatch.llm.words import slices
 
 BLOCKS = frozenset(
-    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
+    "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre search section summary table "
     "tbody td tfoot th thead tr ul".split())
 # Elements whose inside is no text of the page.
@@ -93,7 +93,7 @@ class PageTree(HTMLParser):
             self._run.append(" ")
         elif tag == "a" and self._count["a"]:
             self._close_nearest({"a"}, BLOCKS)
-        if tag in VOID:
+        if tag in VOID or tag in ("html", "body"):      # the root stands for both
             return
         _, node, silent, link = self._open[-1]
         if tag in BLOCKS:
@@ -299,8 +299,10 @@ def train_on_pages(pages: DataFrame, sample: int = 200, longest: int = 100_000)
 
     Only pages of up to ``longest`` characters whose markup names a main part are taken for learning.
     """
-    named = pages.where((F.length("html") <= longest) & F.col("html").rlike("(?i)<(article|main)[ >]"))
-    picked = named.select("html").orderBy(F.xxhash64("html"), "html").limit(sample).collect()
+    named = pages.where((F.length("html") <= longest) & F.col("html").rlike("(?i)<(article|main)[ >]")).select(
+        "html", F.xxhash64("html").alias("key"))
+    last = named.select("key").distinct().orderBy("key").limit(sample).agg(F.max("key")).first()[0]
+    picked = named.where(F.col("key") <= F.lit(last)).dropDuplicates(["key"]).orderBy("key").collect()
     return fit_tree_model([*made_pages(), *(row["html"] for row in picked)])
 
 
