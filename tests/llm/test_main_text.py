@@ -58,11 +58,11 @@ def test_odd_pages(spark, model):
     long = "<article>" + "<p>Some words of a long page.</p>" * 20_000 + "</article>"
     deep = "<div>" * 3000 + "<p>Deep text is here, too.</p>"
     rows = [(1, "u", None, "a"), (2, None, "", "a"), (3, "u", long, "a"), (3, "u", long, "a"), (4, "u", deep, "a"),
-            (5, "u", "no markup", "a"), (6, "u", "</p></div><", "a"), (None, "u", "<article><p>Null id.</p></article>", "a")]
+            (5, "u", "no markup", "a"), (6, "u", "</p></div><", "a"), (None, "u", "<article><h1>No id</h1><p>A page without an id.</p></article>", "a")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
     got = [tuple(r) for r in extract_main_text(pages, model).collect()]
     assert len(got) == len(rows)
     assert got[0] == (1, "u", "", 0) and got[1] == (2, None, "", 0)
     assert got[2] == got[3] and got[2][3] == 20_000 * len("Some words of a long page.") + 19_999 * 2
-    assert got[7] == (None, "u", "Null id.", 8)
+    assert got[7] == (None, "u", "No id\n\nA page without an id.", 28)
     assert extract_main_text(pages.limit(0), model).count() == 0
