@@ -1,5 +1,6 @@
 """City-name folding. Spark has no Unicode normalisation built in, so this is an Arrow-batched
-pandas UDF; callers apply it to distinct spellings after pre-aggregation, never per reading."""
+pandas UDF. It folds each spelling once per batch; reports that count readings per city still apply it
+after pre-aggregation."""
 
 from __future__ import annotations
 
@@ -32,7 +33,9 @@ def _folding_udf(lower: bool):
             text = unicodedata.normalize("NFC", city).strip(edges)
             return text.lower() if lower else text
 
-        return cities.map(one, na_action="ignore")
+        codes, spellings = pd.factorize(cities)     # nulls have the code -1
+        folded = pd.Series([*map(one, spellings), None], dtype=object)
+        return folded.take(codes).reset_index(drop=True)
 
     return pandas_udf(fold, StringType())
 

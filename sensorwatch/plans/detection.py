@@ -19,6 +19,7 @@ from sensorwatch.plans.common import (
 )
 from sensorwatch.session import run_folder
 from sensorwatch.sources import tables
+from sensorwatch.streaming.publishing import publish
 
 DECODED = ["batch_id", "city", "temperature", "timestamp", "kafka_timestamp"]
 LANDED_LABELLED = ["source_file", "line_no", "batch_id", "city", "temperature", "timestamp",
@@ -97,7 +98,8 @@ def publish_readings(spark: SparkSession, tables_dir: str, folder: str | None =
     return spark.read.parquet(folder).select("key", "value")
 
 
-def _message_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def checked_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded messages with their payload and the reason that makes them unfit, null if none does."""
     utc(spark)
     decoded = decode_readings(tables.messages(spark, tables_dir), keep=["partition", "offset", "value"])
     timed = decoded.withColumn("timestamp_text", F.col("timestamp")).withColumn(
@@ -113,7 +115,7 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def split_messages(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write quarantined records to a new folder of their own; return (quarantined, valid labelled readings)."""
-    checked = _message_checks(spark, tables_dir)
+    checked = checked_messages(spark, tables_dir)
     bad_dir = os.path.join(out_dir, "quarantine")
     checked.where(F.col("reason").isNotNull()).select(
         "partition", "offset", "kafka_timestamp", "reason", "value").write.parquet(bad_dir)
@@ -123,12 +125,13 @@ def split_messages(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[
 
 def decode_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per topic partition and validation outcome ('ok' when valid)."""
-    checked = _message_checks(spark, tables_dir)
+    checked = checked_messages(spark, tables_dir)
     return (checked.groupBy("partition", F.coalesce("reason", F.lit(OK)).alias("reason"))
             .agg(F.count(F.lit(1)).alias("n_records")))
 
 
-def _landed_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def checked_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines with ``event_time`` and the reason that makes them unfit, null if none does."""
     utc(spark)
     landed = tables.landed(spark, tables_dir)
     return landed.withColumn("event_time", event_time(F.col("timestamp"))).withColumn("reason", landed_reason())
@@ -142,7 +145,7 @@ def validate_landed_readings(spark: SparkSession, tables_dir: str, out_dir: str
 
 def split_landed(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write quarantined lines to a new folder of their own; return (quarantined, valid labelled lines)."""
-    checked = _landed_checks(spark, tables_dir)
+    checked = checked_lines(spark, tables_dir)
     bad_dir = os.path.join(out_dir, "quarantine")
     checked.where(F.col("reason").isNotNull()).select(
         "source_file", "line_no", "reason", "batch_id", "city", "temperature", "timestamp",
@@ -298,19 +301,3 @@ SELECT "partition", "offset", kafka_timestamp, batch_id, city, temperature, even
         WHEN 'LOW_TEMP' THEN 'Very cold: ' || {ONE_DECIMAL_SQL.format(t='temperature')} || '°C'
         ELSE 'Normal reading' END AS anomaly_details
 FROM labelled"""
-
-
-def publish(messages: DataFrame, folder: str | None = None, servers: str | None = None,
-            topic: str = "field-temperatures", **client: str) -> None:
-    """Write key/value messages to a topic (``servers``) or to a message folder (Parquet).
-
-    ``client`` adds producer settings such as ``retries``, ``retry.backoff.ms`` or
-    ``request.timeout.ms``.
-    """
-    if servers:
-        writer = messages.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic)
-        for key, value in client.items():
-            writer = writer.option(f"kafka.{key.replace('_', '.')}", str(value))
-        writer.save()
-    else:
-        messages.write.mode("append").parquet(folder)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorwatch import schema as S
+from sensorwatch.functions.readings import payload
 from sensorwatch.operators.detection import detect, label
 from sensorwatch.operators.messages import with_event_time
 from sensorwatch.plans.common import DECODED_MESSAGES_SQL, utc
@@ -20,8 +21,9 @@ from sensorwatch.plans.history import LATEST_READING_SQL
 from sensorwatch.session import run_folder
 from sensorwatch.sources.landing import read_landing
 from sensorwatch.sources.messages import read_message_table
-from sensorwatch.sources.tables import table_path
+from sensorwatch.sources.tables import stream_table, table_path
 from sensorwatch.streaming import jobs, sinks
+from sensorwatch.streaming.publishing import start_publishing
 
 NOW = sinks.AVAILABLE_NOW
 
@@ -163,6 +165,17 @@ def publish_anomaly_alerts(spark: SparkSession, tables_dir: str, work_dir: str |
     return spark.read.parquet(path).select("key", "value")
 
 
+def publish_readings_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Landed readings sent to a message folder as they arrive; returns its messages with their
+    decoded fields."""
+    out, chk = _folders(spark, "publishing", work_dir)
+    path = os.path.join(out, "messages")
+    readings = stream_table(spark, table_path(tables_dir, "sensor_readings"), S.LANDED)
+    jobs.run_all([start_publishing(readings, os.path.join(chk, "messages"), folder=path, trigger=NOW)])
+    return spark.read.schema("key binary, value binary").parquet(path).select(
+        "key", "value", F.inline(F.array(payload("value"))))
+
+
 def processing_latency(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Send-to-detection delay per output and minute of processing."""
     utc(spark)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorwatch import schema as S
+from sensorwatch.sources.tables import stream_table
 
 DEFAULT_SERVERS = "localhost:9092"
 DEFAULT_TOPIC = "field-temperatures"
@@ -63,15 +64,8 @@ def read_message_folder(spark: SparkSession, folder: str, glob: str | None = Non
 
 
 def read_message_table(spark: SparkSession, path: str) -> DataFrame:
-    """A stored message table as a stream, whether it is one file or a folder of part files.
-
-    Spark streams folders only, so a single file is picked out of its folder by name.
-    """
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(target).isDirectory():
-        return read_message_folder(spark, path)
-    folder, _, name = path.rpartition("/")
-    return read_message_folder(spark, folder, glob=name)
+    """A stored message table as a stream, whether it is one file or a folder of part files."""
+    return stream_table(spark, path, S.MESSAGE)
 
 
 def ingest(spark: SparkSession, folder: str | None = None, glob: str | None = None, **topic) -> DataFrame:

@@ -21,6 +21,7 @@ from sensorwatch.operators.detection import detect
 from sensorwatch.operators.messages import encode_readings
 from sensorwatch.operators.windows import window_stats, window_measures
 from sensorwatch.streaming import sinks
+from sensorwatch.streaming.publishing import start_messages
 
 
 def run_all(queries: Sequence[StreamingQuery], poll_seconds: float = 0.5) -> None:
@@ -60,19 +61,24 @@ def start_detection(messages: DataFrame, output_dir: str, checkpoint_dir: str,
     """Start the detection fan-out: all readings and anomalies to CSV folders, and a console feed.
 
     The three are independent queries over one labelled stream, each committing exactly once to
-    its own sink. The console keeps no checkpoint.
+    its own sink. The console keeps no checkpoint. If one can't start, those already running stop.
     """
     labelled = detect(messages, low, high)
     paths = output_paths(output_dir, checkpoint_dir)
     started = []
-    if "all_readings" in outputs:
-        out, chk = paths["all_readings"]
-        started.append(sinks.write_readings(labelled, out, chk, trigger))
-    if "anomalies" in outputs:
-        out, chk = paths["anomalies"]
-        started.append(sinks.write_anomalies(labelled, out, chk, trigger))
-    if console:
-        started.append(sinks.monitor(labelled, trigger=trigger, num_rows=num_rows))
+    try:
+        if "all_readings" in outputs:
+            out, chk = paths["all_readings"]
+            started.append(sinks.write_readings(labelled, out, chk, trigger))
+        if "anomalies" in outputs:
+            out, chk = paths["anomalies"]
+            started.append(sinks.write_anomalies(labelled, out, chk, trigger))
+        if console:
+            started.append(sinks.monitor(labelled, trigger=trigger, num_rows=num_rows))
+    except BaseException:
+        for query in started:
+            query.stop()
+        raise
     return started
 
 
@@ -133,16 +139,16 @@ def _jvm_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def snapshot_versions(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids of the complete snapshots under ``root`` (folders ``v=<id>`` with _SUCCESS)."""
+def snapshot_versions(spark: SparkSession, root: str, complete: bool = True) -> list[int]:
+    """Numbers of the snapshots under ``root`` (folders ``v=<number>``), by default only of those with _SUCCESS."""
     fs, jroot = _jvm_fs(spark, root)
     if not fs.exists(jroot):
         return []
     found = []
     for status in fs.listStatus(jroot):
         name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                status.getPath(), "_SUCCESS")):
+        if name.startswith("v=") and (not complete or fs.exists(
+                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
             found.append(int(name[2:]))
     return sorted(found)
 
@@ -231,12 +237,8 @@ def start_alerts(labelled: DataFrame, path: str, checkpoint: str, trigger: str |
                  topic_servers: str | None = None, topic: str = "temperature-alerts") -> StreamingQuery:
     """Publish anomaly alerts to a topic (when ``topic_servers`` is given) or a Parquet folder,
     checkpointed so a restart sends no message twice to the folder."""
-    alerts = anomaly_alerts(labelled)
-    if topic_servers:
-        writer = alerts.writeStream.format("kafka").option("kafka.bootstrap.servers", topic_servers) \
-            .option("topic", topic).option("checkpointLocation", checkpoint)
-        return sinks.with_trigger(writer, trigger).start()
-    return sinks.write_parquet(alerts, path, checkpoint, trigger)
+    return start_messages(anomaly_alerts(labelled), checkpoint, folder=path, servers=topic_servers,
+                          trigger=trigger, topic=topic)
 
 
 def start_latency(labelled: DataFrame, path: str, checkpoint: str, trigger: str | None = S.TRIGGER) -> StreamingQuery:

@@ -87,8 +87,8 @@ def write_parquet(df: DataFrame, path: str, checkpoint: str, trigger: str | None
     return with_trigger(writer, trigger).start(path)
 
 
-def read_csv_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV output folder back with its schema; quoted line breaks are kept.
+def read_csv_output(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
+    """Read a CSV output folder (or chosen files of it) back with its schema; quoted line breaks are kept.
 
     Nulls are written as nothing and empty text as a pair of quotes. Naming a null text that no
     output holds makes the reader keep the two apart.
