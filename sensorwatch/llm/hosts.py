@@ -17,6 +17,7 @@ RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "exa
 DAMPING = 0.85
 SETTLED = 1e-3
 STEPS = 5           # steps between two writes of the ranks
+LEAST_DISTRUST = 0.05   # distrust that blocks a host, 1 being what a wholly blocked host is given at each step
 
 
 def host_of(url: Column) -> Column:
@@ -67,7 +68,8 @@ def host_links(pages: DataFrame) -> DataFrame:
     """Links between hosts, with their number: ``a``, ``b``, ``n``.
 
     Links come from the pages' ``href`` values; those without a host stay on the page's own. A host
-    also leads to the domain it lies under, which answers for it, so subdomains share in its standing.
+    and the one right above it are linked both ways if both have pages, so subdomains share in the
+    standing of their site, while strangers under one public suffix don't.
     """
     hrefs = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(r"""(?i)href\s*=\s*["']([^"']*)["']"""), F.lit(1))
     absolute = F.transform(F.filter(hrefs, lambda h: h.rlike(r"^([a-zA-Z][a-zA-Z0-9+.-]*:)?//")), lambda h: host_of(F.concat(F.lit("x:"), F.regexp_replace(h, "^[^/]*", ""))))
@@ -75,17 +77,21 @@ def host_links(pages: DataFrame) -> DataFrame:
     per_page = pages.select(F.col("host").alias("a"), F.concat(F.array(F.struct(F.col("host").alias("b"), own.cast("long").alias("n"))),
                             F.transform(absolute, lambda b: F.struct(b.alias("b"), F.lit(1).cast("long").alias("n")))).alias("to"))
     found = per_page.select("a", F.explode("to").alias("to")).where("a <> '' and to.b <> '' and to.n > 0").groupBy("a", "to.b").agg(F.sum("to.n").alias("n"))
-    above = pages.select("host").distinct().select(F.col("host").alias("a"), F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1).alias("b")).where("b <> ''")
+    hosts = pages.select("host").distinct()
+    above = hosts.select(F.col("host").alias("a"), F.regexp_extract("host", r"^[^.]+\.(.+)$", 1).alias("b")).join(
+        hosts.where("host <> ''"), F.col("b") == F.col("host"), "left_semi")
     both = above.union(above.select(F.col("b").alias("a"), F.col("a").alias("b"))).select("a", "b", F.lit(1).cast("long").alias("n"))
     return found.union(both).groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
-def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, rules=RULES, least_distrust: float = LEAST_DISTRUST) -> DataFrame:
     """Per row of ``pages``: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust``, ``distrust``.
 
     A rule fits its host and all hosts under it when the path begins with the rule's path. Without a
-    fitting rule a page is blocked when its host's distrust exceeds its trust, and allowed otherwise,
-    which includes pages without a host. Other columns than ``page_id``, ``url`` and ``html`` are
+    fitting rule a page is blocked when its host's distrust exceeds its trust and ``least_distrust``, and
+    allowed otherwise, which includes pages without a host. So a few bad pages don't block a
+    large host. Trust and distrust are in units of what a host whose pages are all allowed, or all
+    blocked, is given at each step, before any links add to it. Other columns than ``page_id``, ``url`` and ``html`` are
     ignored.
     """
     split = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "html")
@@ -98,11 +104,13 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     seeds = marked.select("host", F.explode(F.create_map(F.lit("trust"), "allow", F.lit("distrust"), "block")).alias("kind", "weight"))
     both = links.select(F.lit("trust").alias("kind"), "a", "b", "n").union(
         links.select(F.lit("distrust"), F.col("b"), F.col("a"), F.col("n")))
-    ranks = spread(both, seeds.where("weight > 0").select("kind", "host", "weight"))
+    seeds = written(seeds.where("weight > 0").select("kind", "host", "weight"), "host-seeds")
+    unit = (1 - DAMPING) / (seeds.agg(F.sum("weight")).first()[0] or 1.0)
+    ranks = spread(both, seeds).withColumn("rank", F.col("rank") / unit)
     standing = ranks.groupBy(F.col("host").alias("of")).agg(
         F.sum(F.when(F.col("kind") == "trust", F.col("rank"))).alias("trust"),
         F.sum(F.when(F.col("kind") == "distrust", F.col("rank"))).alias("distrust"))
-    worse = F.coalesce("distrust", F.lit(0.0)) > F.coalesce("trust", F.lit(0.0))
+    worse = F.coalesce("distrust", F.lit(0.0)) > F.greatest(F.coalesce("trust", F.lit(0.0)), F.lit(least_distrust))
     return ruled.drop("html").join(standing, F.col("host") == F.col("of"), "left").select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"),
         F.coalesce(F.col("found.verdict"), F.when(worse, "block").otherwise("allow")).alias("verdict"),

@@ -108,12 +108,14 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int =
     keys = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     dropped = repeated_lines(keys, edits, min_chars).groupBy(
         F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key")).agg(F.collect_set("at").alias("_drop"))
-    split = F.split("text", "\n")
+    split = F.split("row.text", "\n")
     left = F.array_join(F.filter(split, lambda line, i: ~F.array_contains("_drop", i)), "\n")
-    joined = docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_key")), "left")
+    whole = docs.select(F.struct("*").alias("row"))         # other columns may have any name
+    joined = whole.join(dropped, F.col("row.doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("row.text") == F.col("_key")), "left")
     return joined.select(
-        *[F.when(F.col("_drop").isNull(), F.col("text")).otherwise(left).alias("text") if c == "text" else docs[c] for c in docs.columns],
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(split)).alias("n_lines"),
+        *[F.when(F.col("_drop").isNull(), F.col("row.text")).otherwise(left).alias("text") if c == "text"
+          else F.col("row").getField(c).alias(c) for c in docs.columns],
+        F.when(F.col("row.text").isNull(), 0).otherwise(F.size(split)).alias("n_lines"),
         F.when(F.col("_drop").isNull(), 0).otherwise(F.size("_drop")).alias("n_dropped"))
 
 

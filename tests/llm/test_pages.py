@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import hashlib
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from sensorwatch.llm.archives import lookup, read_records, write_archives
-from sensorwatch.llm.hosts import judge_urls
+from sensorwatch.llm.hosts import DAMPING, judge_urls, spread
 from sensorwatch.session import run_folder
 
 
@@ -66,3 +67,25 @@ def test_few_ruled_pages_speak_for_their_host(spark):
     pages = spark.createDataFrame(rows, "url string, html string").withColumn("page_id", F.monotonically_increasing_id())
     verdicts = {(r.host, r.verdict) for r in judge_urls(pages, rules).where("rule is null").collect()}
     assert verdicts == {("pills.io", "block"), ("fine.io", "allow"), ("mixed.io", "allow"), ("fan.com", "block")}
+
+
+def test_one_bad_page_does_not_block_a_large_host_nor_its_neighbours(spark):
+    rows = [(f"http://big.com/{i}", "") for i in range(300)] + [("http://big.com/bad/", "")]
+    rows += [("http://shop.co.uk/bad/", ""), ("http://shop.co.uk/1", ""), ("http://school.co.uk/1", "")]
+    rows += [("http://www.shop.co.uk/1", "")]       # a subdomain shares in the standing of its site
+    pages = spark.createDataFrame(rows, "url string, html string").withColumn("page_id", F.monotonically_increasing_id())
+    rules = (("block", "com", "/bad/"), ("block", "uk", "/bad/"))
+    verdicts = {(r.host, r.verdict) for r in judge_urls(pages, rules).where("rule is null").collect()}
+    assert verdicts == {("big.com", "allow"), ("shop.co.uk", "block"), ("www.shop.co.uk", "block"), ("school.co.uk", "allow")}
+
+
+def test_ranks_equal_a_dense_calculation(spark):
+    rng = np.random.default_rng(2)
+    links = rng.integers(0, 4, (12, 12)) * (rng.random((12, 12)) < 0.3)
+    seeds = rng.random(12)
+    table = spark.createDataFrame([("k", str(a), str(b), int(links[a, b])) for a, b in zip(*np.nonzero(links))], "kind string, a string, b string, n long")
+    start = spark.createDataFrame([("k", str(i), float(w)) for i, w in enumerate(seeds)], "kind string, host string, weight double")
+    share = links / np.maximum(links.sum(axis=1, keepdims=True), 1)
+    want = np.linalg.solve(np.eye(12) - DAMPING * share.T, (1 - DAMPING) * seeds / seeds.sum())
+    got = {r["host"]: r["rank"] for r in spread(table, start, settled=1e-9).collect()}
+    assert np.allclose([got[str(i)] for i in range(12)], want, atol=1e-7)
