@@ -19,6 +19,12 @@ from sensorwatch.llm.near_duplicates import near_duplicates
 from sensorwatch.llm.quality import quality_scores, train_quality
 
 
+def _named(docs: DataFrame) -> DataFrame:
+    """Each row as ``row``, next to ``document``, a hash of its id and text. Inside ``row`` no column of
+    the documents can clash with another."""
+    return docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("document"))
+
+
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a classifier, fitted on the labelled ones, takes for good text."""
     machine = train_quality(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"), F.lit(True))
@@ -33,18 +39,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies; documents without an id all stay."""
-    groups = near_duplicates(docs)
-    kept = groups.where("kept and doc_id is not null").groupBy("doc_id").agg(F.min("text_key").alias("text_key"))
-    named = docs.withColumn("text_key", F.xxhash64("text")).join(kept, ["doc_id", "text_key"], "left_semi")
-    return named.dropDuplicates(["doc_id", "text_key"]).select(docs.columns).union(docs.where("doc_id is null"))
+    """Keep one document of each group of near copies.
+
+    Id and text together name a document, so different texts under one id are judged apart.
+    """
+    named = _named(docs)
+    groups = near_duplicates(named.select(F.col("document").alias("doc_id"), "row.text"))
+    kept = groups.where("kept").select(F.col("doc_id").alias("document")).distinct()
+    return named.join(kept, "document", "left_semi").dropDuplicates(["document"]).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold half or more of a benchmark item."""
-    leaks = contaminated(docs, table(spark, sf_dir, "benchmark")).select(
-        F.col("doc_id").alias("leaked"), F.col("text_key").alias("leaked_text")).distinct()
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("leaked")) & (F.xxhash64("text") == F.col("leaked_text")), "left_anti")
+    named = _named(docs)
+    leaks = contaminated(named.select(F.col("document").alias("doc_id"), "row.text"), table(spark, sf_dir, "benchmark"))
+    return named.join(leaks.select(F.col("doc_id").alias("document")).distinct(), "document", "left_anti").select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -27,14 +27,31 @@ def _c(col: str | Column) -> Column:
 _CLOSED = "array<struct<batch_id variant, city variant, temperature variant, timestamp variant, _end boolean>>"
 
 
+# The form that producers normally send: the four fields in order, plain numbers, no null. Text may hold
+# escapes other than surrogates. The possessive loops never go back, so long texts need no stack.
+_TEXT = r'"[^"\\\x00-\x1F]*+(?:\\(?:["\\/bfnrt]|u(?![dD][89a-fA-F])[0-9a-fA-F]{4})[^"\\\x00-\x1F]*+)*+"'
+_INTEGER = r"-?(?:0|[1-9][0-9]{0,14})"
+USUAL_PAYLOAD = (r'^\{"batch_id": ?(?:' + _INTEGER + "|" + _TEXT + r'), ?"city": ?' + _TEXT +
+                 r', ?"temperature": ?' + _INTEGER + r'(?:\.[0-9]{1,9})?, ?"timestamp": ?' + _TEXT + r"\}\z")
+
+
 def payload(value: str | Column = "value") -> Column:
     """Parse a message value (bytes) into the four-field reading struct.
 
     The payload must be one JSON object in valid UTF-8, else the struct is null. A field is null
     when it is missing or of another type: ``batch_id`` is text or an integer, ``temperature`` a
     number (bare NaN and infinities included), ``city`` and ``timestamp`` are text.
+
+    A payload in the usual form has nothing left to check, so a plain parse reads it; all others take
+    the strict way, which costs three times as much.
     """
     text = _c(value).cast("string")
+    plain = F.from_json(text, "batch_id string, city string, temperature double, timestamp string")
+    return F.when(F.is_valid_utf8(text) & text.rlike(USUAL_PAYLOAD), plain).otherwise(strict_payload(text))
+
+
+def strict_payload(text: Column) -> Column:
+    """Parse a payload of any form, checking its end and the type of every field."""
     closed = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(',{"_end":true}]')))
     parsed = F.from_json(closed, _CLOSED, {"allowSingleQuotes": "false"})
 

@@ -8,6 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorwatch.functions import readings as R
+from sensorwatch.functions.readings import payload, strict_payload
+from sensorwatch.sources.tables import messages as messages_of
+from tests.conftest import rows_of
 
 NOTHING = (None, None, None, None)
 CASES = {
@@ -41,3 +44,19 @@ def test_bare_nan_is_a_number(spark):
 @pytest.mark.parametrize("text", ["2025-03-01T10:00:00\n", "2025-02-30T10:00:00", "junk", ""])
 def test_bad_event_times_are_null(spark, text):
     assert spark.createDataFrame([(text,)], "t string").select(R.event_time("t")).first()[0] is None
+
+
+def test_usual_payloads_decode_as_strictly_checked_ones(spark, sf0001):
+    # Payloads made up for this test: near the usual form, but each with something to check.
+    made = ['{"batch_id": 7, "city": "a\\\\u0142\\\\n", "temperature": -0.5, "timestamp": "x"}',
+            '{"batch_id": "07", "city": "", "temperature": 0, "timestamp": ""}',
+            '{"batch_id": 07, "city": "a", "temperature": 1.0, "timestamp": "x"}',
+            '{"batch_id": 7, "city": "\\\\ud83d\\\\ude00", "temperature": 1.0, "timestamp": "x"}',
+            '{"batch_id": 7, "city": "a", "temperature": 1.0, "timestamp": "x"} x',
+            '{"batch_id": 7, "city": "a", "temperature": "1.0", "timestamp": "x"}',
+            '{"batch_id":7,"city":"' + "\\\\u0142" * 20_000 + '","temperature":1e3,"timestamp":"x"}']
+    texts = spark.createDataFrame([(t.replace("\\\\", "\\"),) for t in made], "value string").select(F.col("value").cast("binary"))
+    for messages in (texts, messages_of(spark, sf0001).select("value")):
+        usual = messages.select(F.inline(F.array(payload("value"))))
+        strict = messages.select(F.inline(F.array(strict_payload(F.col("value").cast("string")))))
+        assert rows_of(usual) == rows_of(strict)
