@@ -23,6 +23,7 @@ from sensorwatch.sources.landing import read_landing
 from sensorwatch.sources.messages import read_message_table
 from sensorwatch.sources.tables import stream_table, table_path
 from sensorwatch.streaming import jobs, sinks
+from sensorwatch.streaming.keyed import read_keyed
 from sensorwatch.streaming.publishing import start_publishing
 
 NOW = sinks.AVAILABLE_NOW
@@ -120,7 +121,7 @@ def running_anomaly_totals(spark: SparkSession, tables_dir: str, work_dir: str |
     path = os.path.join(out, "totals")
     labelled = detect(message_stream(spark, tables_dir))
     jobs.run_all([jobs.start_running_totals(labelled, path, os.path.join(chk, "totals"), trigger=NOW)])
-    return jobs.read_running_totals(spark, path)
+    return read_keyed(spark, path).select("city", "anomaly_type", "n_anomalies")
 
 
 def city_status_upsert(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -130,7 +131,7 @@ def city_status_upsert(spark: SparkSession, tables_dir: str, work_dir: str | Non
     table = os.path.join(out, "status")
     labelled = detect(message_stream(spark, tables_dir), keep=("partition", "offset"))
     jobs.run_all([jobs.start_city_status(labelled, table, os.path.join(chk, "status"), trigger=NOW)])
-    return jobs.read_snapshot(spark, table).select(
+    return read_keyed(spark, table).select(
         "city", "timestamp", "kafka_timestamp", "temperature", "anomaly_type", "batch_id")
 
 
@@ -141,7 +142,7 @@ def daily_city_stats_merge(spark: SparkSession, tables_dir: str, work_dir: str |
     table = os.path.join(out, "daily")
     labelled = detect(message_stream(spark, tables_dir), keep=("partition", "offset"))
     jobs.run_all([jobs.start_daily_stats(labelled, table, os.path.join(chk, "daily"), trigger=NOW)])
-    return jobs.read_snapshot(spark, table).select(
+    return read_keyed(spark, table).select(
         "city", "event_date", "n_readings", "n_anomalies", "min_temperature", "max_temperature")
 
 
@@ -177,13 +178,12 @@ def publish_readings_stream(spark: SparkSession, tables_dir: str, work_dir: str
 
 
 def processing_latency(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Send-to-detection delay per output and minute of processing."""
+    """Send-to-detection delay of the two CSV outputs per minute of processing."""
     utc(spark)
     out, chk = _folders(spark, "latency", work_dir)
-    path = os.path.join(out, "latency")
-    labelled = detect(message_stream(spark, tables_dir))
-    jobs.run_all([jobs.start_latency(labelled, path, os.path.join(chk, "latency"), trigger=NOW)])
-    return jobs.read_latency(spark, path)
+    outputs = jobs.start_detection(message_stream(spark, tables_dir), out, chk, trigger=NOW, console=False)
+    jobs.run_all(outputs)
+    return jobs.read_delays(spark, outputs)
 
 
 def ingest_messages(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -1,9 +1,8 @@
 """Restartable streaming jobs built from the operators and sinks.
 
 Every output has its own checkpoint under ``checkpoint_dir``; restarting a job on the same folders
-continues each output where it stopped. Keyed tables (city status, daily statistics, running
-totals) are written as one snapshot per micro-batch id, computed from the snapshot before it, so
-a batch replayed after a failure rewrites the same snapshot instead of applying twice.
+continues each output where it stopped. City status, daily statistics and running totals are keyed
+tables (see ``keyed``), to which a batch replayed after a failure applies once.
 """
 
 from __future__ import annotations
@@ -19,8 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorwatch import schema as S
 from sensorwatch.operators.detection import detect
 from sensorwatch.operators.messages import encode_readings
-from sensorwatch.operators.windows import window_stats, window_measures
+from sensorwatch.operators.windows import window_stats
 from sensorwatch.streaming import sinks
+from sensorwatch.streaming.keyed import KeyedTable, joined_ranges, not_seen, offset_ranges
 from sensorwatch.streaming.publishing import start_messages
 
 
@@ -69,10 +69,10 @@ def start_detection(messages: DataFrame, output_dir: str, checkpoint_dir: str,
     try:
         if "all_readings" in outputs:
             out, chk = paths["all_readings"]
-            started.append(sinks.write_readings(labelled, out, chk, trigger))
+            started.append(sinks.write_readings(with_delays(labelled, "all_readings"), out, chk, trigger))
         if "anomalies" in outputs:
             out, chk = paths["anomalies"]
-            started.append(sinks.write_anomalies(labelled, out, chk, trigger))
+            started.append(sinks.write_anomalies(with_delays(labelled.where("is_anomaly"), "anomalies"), out, chk, trigger))
         if console:
             started.append(sinks.monitor(labelled, trigger=trigger, num_rows=num_rows))
     except BaseException:
@@ -111,59 +111,23 @@ def start_window_median(labelled: DataFrame, path: str, checkpoint: str, duratio
     return sinks.write_parquet(out, path, checkpoint, trigger)
 
 
-def start_running_totals(labelled: DataFrame, path: str, checkpoint: str,
+def start_running_totals(labelled: DataFrame, table: str, checkpoint: str,
                          trigger: str | None = S.TRIGGER) -> StreamingQuery:
-    """Running anomaly totals per city and kind. Each trigger emits the totals that changed;
-    they are kept per batch id, and the newest row of a key is its current total."""
+    """Running anomaly totals per city and kind, kept current in a keyed table. Each trigger emits the
+    totals that changed; totals only rise, so the greatest of a key is its current one."""
     totals = labelled.where("is_anomaly").groupBy("city", "anomaly_type").agg(
         F.count(F.lit(1)).alias("n_anomalies"))
+    store = KeyedTable(table, lambda changes: changes.groupBy("part", "city", "anomaly_type").agg(
+        F.max("n_anomalies").alias("n_anomalies")))
 
     def keep(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite") \
-            .parquet(os.path.join(path, f"batch={batch_id}"))
+        store.apply(batch.withColumn("part", F.lit("all")), batch_id)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(keep).option("checkpointLocation", checkpoint)
     return sinks.with_trigger(writer, trigger).start()
 
 
-def read_running_totals(spark: SparkSession, path: str) -> DataFrame:
-    rows = spark.read.parquet(path)
-    return rows.groupBy("city", "anomaly_type").agg(F.max_by("n_anomalies", "batch").alias("n_anomalies"))
-
-
-# Keyed snapshot tables -------------------------------------------------------------------------
-
-def _jvm_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def snapshot_versions(spark: SparkSession, root: str, complete: bool = True) -> list[int]:
-    """Numbers of the snapshots under ``root`` (folders ``v=<number>``), by default only of those with _SUCCESS."""
-    fs, jroot = _jvm_fs(spark, root)
-    if not fs.exists(jroot):
-        return []
-    found = []
-    for status in fs.listStatus(jroot):
-        name = status.getPath().getName()
-        if name.startswith("v=") and (not complete or fs.exists(
-                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
-            found.append(int(name[2:]))
-    return sorted(found)
-
-
-def read_snapshot(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The newest complete snapshot, or the newest older than batch ``before``."""
-    versions = [v for v in snapshot_versions(spark, root) if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.parquet(os.path.join(root, f"v={versions[-1]}"))
-
-
-def _write_snapshot(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(root, f"v={batch_id}"))
-
+# Keyed tables ---------------------------------------------------------------------------------
 
 STATUS_FIELDS = ["timestamp", "kafka_timestamp", "partition", "offset", "temperature", "anomaly_type", "batch_id"]
 
@@ -175,14 +139,13 @@ def start_city_status(labelled: DataFrame, table: str, checkpoint: str,
     partition, offset). Late readings never overwrite newer ones."""
     rows = labelled.where(F.col("city").isNotNull() & F.col("timestamp").isNotNull())
 
+    def newest(changes: DataFrame) -> DataFrame:
+        return changes.groupBy("part", "city").agg(F.max(F.struct(*STATUS_FIELDS)).alias("r")).select("part", "city", "r.*")
+
+    store = KeyedTable(table, newest)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        newest = batch.groupBy("city").agg(F.max(F.struct(*STATUS_FIELDS)).alias("r"))
-        prev = read_snapshot(spark, table, before=batch_id)
-        if prev is not None:
-            newest = newest.unionByName(prev.select("city", F.struct(*STATUS_FIELDS).alias("r")))
-            newest = newest.groupBy("city").agg(F.max("r").alias("r"))
-        _write_snapshot(newest.select("city", "r.*"), table, batch_id)
+        store.apply(newest(batch.withColumn("part", F.lit("all"))), batch_id)
 
     writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return sinks.with_trigger(writer, trigger).start()
@@ -190,27 +153,32 @@ def start_city_status(labelled: DataFrame, table: str, checkpoint: str,
 
 def start_daily_stats(labelled: DataFrame, table: str, checkpoint: str,
                       trigger: str | None = S.TRIGGER) -> StreamingQuery:
-    """Keep a per-city, per-day statistics table current. Records are first deduplicated by
-    (partition, offset) in the stream's state store, so a record delivered again is not counted
-    twice. Each batch's aggregate is merged into the previous snapshot; untouched keys are copied
-    unchanged."""
-    rows = labelled.dropDuplicates(["partition", "offset"]).where(
-        F.col("city").isNotNull() & F.col("timestamp").isNotNull())
+    """Keep a per-city, per-day statistics table current. A batch rewrites only the days it touches.
+
+    Records delivered again are not counted twice. What has been merged is kept as ranges of
+    offsets per partition, so that memory of it grows with the gaps, not with the records."""
+
+    def combined(changes: DataFrame) -> DataFrame:
+        return changes.groupBy("part", "city", "event_date").agg(
+            F.sum("n_readings").alias("n_readings"), F.sum("n_anomalies").alias("n_anomalies"),
+            F.min("min_temperature").alias("min_temperature"), F.max("max_temperature").alias("max_temperature"))
+
+    store = KeyedTable(table, combined)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        delta = batch.groupBy("city", F.to_date("timestamp").alias("event_date")).agg(
+        # Kept for this batch, since its payloads would be decoded again for every use.
+        rows = batch.select("partition", "offset", "city", "timestamp", "temperature", "is_anomaly").persist()
+        seen = store.seen(batch.sparkSession, batch_id)
+        ranges = offset_ranges(rows)
+        day = F.to_date("timestamp")
+        fresh = not_seen(rows, seen).where(F.col("city").isNotNull() & F.col("timestamp").isNotNull())
+        changes = fresh.groupBy(day.cast("string").alias("part"), "city", day.alias("event_date")).agg(
             F.count(F.lit(1)).alias("n_readings"), F.count_if("is_anomaly").alias("n_anomalies"),
             F.min("temperature").alias("min_temperature"), F.max("temperature").alias("max_temperature"))
-        prev = read_snapshot(spark, table, before=batch_id)
-        if prev is not None:
-            delta = delta.unionByName(prev).groupBy("city", "event_date").agg(
-                F.sum("n_readings").alias("n_readings"), F.sum("n_anomalies").alias("n_anomalies"),
-                F.min("min_temperature").alias("min_temperature"),
-                F.max("max_temperature").alias("max_temperature"))
-        _write_snapshot(delta, table, batch_id)
+        store.apply(changes, batch_id, joined_ranges(ranges if seen is None else ranges.unionByName(seen)))
+        rows.unpersist()
 
-    writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    writer = labelled.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return sinks.with_trigger(writer, trigger).start()
 
 
@@ -241,25 +209,24 @@ def start_alerts(labelled: DataFrame, path: str, checkpoint: str, trigger: str |
                           trigger=trigger, topic=topic)
 
 
-def start_latency(labelled: DataFrame, path: str, checkpoint: str, trigger: str | None = S.TRIGGER) -> StreamingQuery:
-    """Delay from record time to detection per output and minute of processing, per batch."""
+def with_delays(labelled: DataFrame, output: str) -> DataFrame:
+    """Measure, inside the output's own query, how long readings took from record time to detection."""
+    lag = (F.unix_micros("processing_time") - F.unix_micros("kafka_timestamp")) / F.lit(1e6)
+    return labelled.observe(output, F.count(F.lit(1)).alias("n_records"), F.sum(lag).alias("sum_lag"), F.max(lag).alias("max_lag"),
+                            F.max(F.unix_micros("processing_time")).alias("at"))
 
-    def keep(batch: DataFrame, batch_id: int) -> None:
-        lag = (F.unix_micros("processing_time") - F.unix_micros("kafka_timestamp")) / F.lit(1e6)
-        rows = batch.withColumn("lag", lag).withColumn("minute", F.date_trunc("minute", "processing_time"))
-        every = rows.withColumn("output", F.lit("all_readings"))
-        anomalies = rows.where("is_anomaly").withColumn("output", F.lit("anomalies"))
-        stats = every.unionByName(anomalies).groupBy("output", "minute").agg(
-            F.count(F.lit(1)).alias("n_records"), F.sum("lag").alias("sum_lag"), F.max("lag").alias("max_lag"))
-        stats.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
-
-    writer = labelled.writeStream.foreachBatch(keep).option("checkpointLocation", checkpoint)
-    return sinks.with_trigger(writer, trigger).start()
 
+def read_delays(spark: SparkSession, queries: Sequence[StreamingQuery]) -> DataFrame:
+    """Delays per output and minute of processing, from what the outputs measured.
 
-def read_latency(spark: SparkSession, path: str) -> DataFrame:
-    rows = spark.read.parquet(path)
-    return rows.groupBy("output", "minute").agg(
-        F.sum("n_records").alias("n_records"),
-        (F.sum("sum_lag") / F.sum("n_records")).alias("avg_latency_seconds"),
+    Spark keeps the figures of a query's last ``spark.sql.streaming.numRecentProgressUpdates``
+    batches (100), which is eight minutes of five-second triggers; a live dashboard reads them more often.
+    """
+    measured = [(output, *(figures[name] for name in ("at", "n_records", "sum_lag", "max_lag")))
+                for query in queries for progress in query.recentProgress
+                for output, figures in progress.observedMetrics.items() if figures["n_records"]]
+    rows = spark.createDataFrame([(o, int(at), int(n), float(total), float(most)) for o, at, n, total, most in measured],
+                                 "output string, at long, n_records long, sum_lag double, max_lag double")
+    return rows.groupBy("output", F.date_trunc("minute", F.timestamp_micros("at")).alias("minute")).agg(
+        F.sum("n_records").alias("n_records"), (F.sum("sum_lag") / F.sum("n_records")).alias("avg_latency_seconds"),
         F.max("max_lag").alias("max_latency_seconds"))

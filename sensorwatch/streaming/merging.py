@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sensorwatch.streaming.jobs import snapshot_versions
 from sensorwatch.streaming.sinks import CSV_OPTIONS, read_csv_output
+from sensorwatch.streaming.snapshots import snapshot_versions
 
 FILE_BYTES = 128 * 1024 * 1024
 

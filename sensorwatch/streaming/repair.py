@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sensorwatch import schema as S
 from sensorwatch.operators.windows import window_stats
-from sensorwatch.streaming.jobs import read_snapshot, snapshot_versions
+from sensorwatch.streaming.snapshots import read_snapshot, snapshot_versions
 
 
 def _other_windows(stats: DataFrame, repaired: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from sensorwatch.plans import detection, history
 from sensorwatch.sources import tables
 from sensorwatch.sources.messages import read_message_folder
 from sensorwatch.streaming import jobs, sinks
+from sensorwatch.streaming.keyed import read_keyed
+from sensorwatch.streaming.snapshots import snapshot_versions
 from tests.conftest import rows_of
 
 NOW = sinks.AVAILABLE_NOW
@@ -37,14 +39,16 @@ def test_city_status_over_many_batches_and_replay(spark, sf0001):
     _split_dump(spark, sf0001, 4, inbox)
     labelled = detect(read_message_folder(spark, inbox, max_files_per_trigger=1), keep=("partition", "offset"))
     jobs.run_all([jobs.start_city_status(labelled, table, chk, trigger=NOW)])
-    assert len(jobs.snapshot_versions(spark, table)) >= 4
+    # Four batches or more have run, and files of the last two at most are left.
+    lists = snapshot_versions(spark, os.path.join(table, "list"))
+    assert max(lists) >= 3 and len(lists) <= 2 and len(snapshot_versions(spark, os.path.join(table, "data"))) <= 2
     want = history.latest_reading_per_city(spark, sf0001)
-    got = jobs.read_snapshot(spark, table).select(*want.columns)
+    got = read_keyed(spark, table).select(*want.columns)
     assert rows_of(got) == rows_of(want)
     # A restart with nothing new changes nothing.
     labelled = detect(read_message_folder(spark, inbox, max_files_per_trigger=1), keep=("partition", "offset"))
     jobs.run_all([jobs.start_city_status(labelled, table, chk, trigger=NOW)])
-    assert rows_of(jobs.read_snapshot(spark, table).select(*want.columns)) == rows_of(want)
+    assert rows_of(read_keyed(spark, table).select(*want.columns)) == rows_of(want)
 
 
 def test_daily_stats_do_not_count_redelivered_records(spark, sf0001):
@@ -56,13 +60,32 @@ def test_daily_stats_do_not_count_redelivered_records(spark, sf0001):
     first.write.mode("append").parquet(inbox)
     labelled = detect(read_message_folder(spark, inbox, max_files_per_trigger=1), keep=("partition", "offset"))
     jobs.run_all([jobs.start_daily_stats(labelled, table, chk, trigger=NOW)])
-    got = jobs.read_snapshot(spark, table)
+    got = read_keyed(spark, table)
     from sensorwatch.plans.common import labelled_distinct
     rows = labelled_distinct(spark, sf0001).where(F.col("city").isNotNull() & F.col("timestamp").isNotNull())
     want = rows.groupBy("city", F.to_date("timestamp").alias("event_date")).agg(
         F.count(F.lit(1)).alias("n_readings"), F.count_if("is_anomaly").alias("n_anomalies"),
         F.min("temperature").alias("min_temperature"), F.max("temperature").alias("max_temperature"))
     assert rows_of(got.select(*want.columns)) == rows_of(want)
+    # What was merged is remembered as unbroken ranges of offsets.
+    seen = spark.read.parquet(os.path.join(table, "seen", f"v={max(snapshot_versions(spark, os.path.join(table, 'seen')))}"))
+    offsets = {}
+    for r in tables.messages(spark, sf0001).select("partition", "offset").distinct().collect():
+        offsets.setdefault(r["partition"], set()).add(r["offset"])
+    runs = sum(o - 1 not in own for own in offsets.values() for o in own)
+    assert seen.count() == runs
+
+
+def test_delays_come_from_the_outputs_themselves(spark, sf0001):
+    from sensorwatch.plans.streams import processing_latency
+    from sensorwatch.plans.common import labelled
+    got = {r["output"]: r for r in processing_latency(spark, sf0001).groupBy("output").agg(
+        F.sum("n_records").alias("n"), F.min("avg_latency_seconds").alias("least"), F.max("max_latency_seconds").alias("most")).collect()}
+    rows = labelled(spark, sf0001)
+    oldest = rows.agg(F.min("kafka_timestamp")).first()[0]
+    assert {o: r["n"] for o, r in got.items()} == {"all_readings": rows.count(), "anomalies": rows.where("is_anomaly").count()}
+    age = (dt.datetime.now() - oldest).total_seconds()
+    assert abs(got["all_readings"]["most"] - age) < 200_000 and 0 < got["anomalies"]["least"] <= got["anomalies"]["most"]
 
 
 def test_failed_output_stops_the_others(spark, sf0001):

@@ -21,6 +21,7 @@ from sensorwatch.streaming import jobs, sinks
 from sensorwatch.streaming.merging import current_files, merge_output, merged_files, read_merged_output
 from sensorwatch.streaming.publishing import producer_options, start_publishing
 from sensorwatch.streaming.repair import read_window_stats, repair_windows
+from sensorwatch.streaming.snapshots import snapshot_versions
 from tests.conftest import rows_of
 
 NOW = sinks.AVAILABLE_NOW
@@ -113,9 +114,9 @@ def test_repaired_windows_equal_the_whole_statistics(spark):
     assert rows_of(read_window_stats(spark, table)) == rows_of(want)
     assert report.agg(F.sum("n_late")).first()[0] == 80
     assert rows_of(report.drop("n_late").exceptAll(want)) == {}
-    repairs = jobs.snapshot_versions(spark, os.path.join(table, "_repaired"))
+    repairs = snapshot_versions(spark, os.path.join(table, "_repaired"))
     repair_windows(readings, late, table)
-    assert jobs.snapshot_versions(spark, os.path.join(table, "_repaired")) == repairs
+    assert snapshot_versions(spark, os.path.join(table, "_repaired")) == repairs
 
 
 def test_nearby_counts_equal_all_pairs(spark):
