@@ -147,18 +147,20 @@ def train_quality(docs: DataFrame, labels: DataFrame, fold: Column, rows: int =
             stats = structure(words, batch.column("text"))
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"), "label": batch.column("label"),
-                "bucket": pa.array([bucket[a:b].astype(np.int32).tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
-                "weight": pa.array([weight[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
+                "bucket": pa.array([bucket[a:b].astype(np.int16).tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
+                "weight": pa.array([weight[a:b].astype(np.float32).tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
                 "stats": pa.array([s.tobytes() for s in stats], pa.binary())})
 
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(chosen, "doc_id").mapInArrow(
-        run, "doc_id long, label int, bucket binary, weight binary, stats binary").toArrow().sort_by("doc_id")
+        run, "doc_id long, label int, bucket binary, weight binary, stats binary").toArrow()
     if not found.num_rows:
         return None
-    samples = [(np.frombuffer(b, np.int32), np.frombuffer(w, np.float64))
-               for b, w in zip(found.column("bucket").to_pylist(), found.column("weight").to_pylist())]
-    stats = np.stack([np.frombuffer(s, np.float64) for s in found.column("stats").to_pylist()])
-    return fit_machine(samples, stats, found.column("label").to_numpy().astype(np.float64))
+    # Views of the received table, in order of the ids, so that the driver holds the sample once.
+    order = np.argsort(found.column("doc_id").to_numpy(), kind="stable")
+    samples = [(np.frombuffer(b.as_buffer(), np.int16), np.frombuffer(w.as_buffer(), np.float32))
+               for b, w in zip(found.column("bucket"), found.column("weight"))]
+    stats = np.stack([np.frombuffer(s, np.float64) for s in found.column("stats").to_pylist()])[order]
+    return fit_machine([samples[i] for i in order], stats, found.column("label").to_numpy()[order].astype(np.float64))
 
 
 def quality_scores(docs: DataFrame, machine: Machine | None) -> DataFrame:
