@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,22 +52,27 @@ def payload(value: str | Column = "value") -> Column:
     return F.when(F.is_valid_utf8(text) & text.rlike(USUAL_PAYLOAD), plain).otherwise(strict_payload(text))
 
 
+def typed_value(field: Column, kinds: str, as_type: str) -> Column:
+    """A JSON value as ``as_type`` if its own type matches the pattern ``kinds``, else null."""
+    return F.when(F.schema_of_variant(field).rlike(kinds), F.try_variant_get(field, "$", as_type))
+
+
+def reading_of(field: Callable[[str], Column]) -> Column:
+    """The reading struct made of the JSON values that ``field`` gives by name."""
+    return F.struct(
+        typed_value(field("batch_id"), r"^(STRING|BIGINT|DECIMAL\(\d+,0\))$", "string").alias("batch_id"),
+        typed_value(field("city"), "^STRING$", "string").alias("city"),
+        typed_value(field("temperature"), "^(BIGINT|DOUBLE|FLOAT|DECIMAL.*)$", "double").alias("temperature"),
+        typed_value(field("timestamp"), "^STRING$", "string").alias("timestamp"))
+
+
 def strict_payload(text: Column) -> Column:
     """Parse a payload of any form, checking its end and the type of every field."""
     closed = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(',{"_end":true}]')))
     parsed = F.from_json(closed, _CLOSED, {"allowSingleQuotes": "false"})
 
-    def typed(field: Column, kinds: str, as_type: str) -> Column:
-        return F.when(F.schema_of_variant(field).rlike(kinds), F.try_variant_get(field, "$", as_type))
-
     def reading(items: Column) -> Column:
-        one = items[0]
-        fields = F.struct(
-            typed(one["batch_id"], r"^(STRING|BIGINT|DECIMAL\(\d+,0\))$", "string").alias("batch_id"),
-            typed(one["city"], "^STRING$", "string").alias("city"),
-            typed(one["temperature"], "^(BIGINT|DOUBLE|FLOAT|DECIMAL.*)$", "double").alias("temperature"),
-            typed(one["timestamp"], "^STRING$", "string").alias("timestamp"))
-        return F.when((F.size(items) == 2) & items[1]["_end"], fields)
+        return F.when((F.size(items) == 2) & items[1]["_end"], reading_of(lambda name: items[0][name]))
 
     # Binding the parsed array to a lambda's variable keeps it from being parsed once per field.
     return F.transform(F.array(parsed), reading)[0]

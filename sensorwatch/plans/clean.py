@@ -46,18 +46,18 @@ def clean_readings(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return spark.read.parquet(path)
 
 
-_FOLDED_CITY = r"""lower(regexp_replace(nfc_normalize(city), '^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$', '', 'g'))"""
+FOLDED_CITY_SQL = r"""lower(regexp_replace(nfc_normalize(city), '^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$', '', 'g'))"""
 
 _VALID = r"""(regexp_replace(city, '^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$', '', 'g') <> '' AND isfinite(temperature)
     AND event_time IS NOT NULL)"""
 
 CLEAN_READINGS_SQL = f"""WITH {DECODED_MESSAGES_SQL}, {LANDED_TIMED_SQL},
 good AS (
-    SELECT {_FOLDED_CITY} AS city, event_time, temperature, batch_id, anomaly_type, is_anomaly,
+    SELECT {FOLDED_CITY_SQL} AS city, event_time, temperature, batch_id, anomaly_type, is_anomaly,
         "partition" || ':' || "offset" AS record, NULL AS line
     FROM (SELECT *, {_VALID} AS valid FROM labelled) WHERE valid
     UNION ALL
-    SELECT {_FOLDED_CITY}, event_time, temperature, batch_id, anomaly_type, is_anomaly, NULL, source_file || ':' || line_no
+    SELECT {FOLDED_CITY_SQL}, event_time, temperature, batch_id, anomaly_type, is_anomaly, NULL, source_file || ':' || line_no
     FROM (SELECT *, {_VALID} AS valid FROM landed) WHERE valid AND regexp_full_match(batch_id, '[0-9]+'))
 SELECT city, event_time AS "timestamp", temperature, batch_id, anomaly_type, is_anomaly,
     CASE anomaly_type WHEN 'HIGH_TEMP' THEN 'Very hot: ' || {ONE_DECIMAL_SQL.format(t='temperature')} || '°C'

@@ -10,6 +10,10 @@ of all files not merged yet into a folder of its own, next to a list of the file
 The rows' success mark makes a merge count. One that broke off has none and is ignored; the next merge
 takes the same files again. Readers take the merged rows and those files that no merge took. Small
 files stay where they are until whoever runs the output removes them (:func:`merged_files`).
+
+Rows can also be replaced (see ``relabelling``): such a merge takes everything the output holds, earlier
+merges included, whose lists name them ``v=<n>``. It may depend on a folder of rows elsewhere (``needs``)
+and then counts only once that is complete, so that two outputs change in the same moment.
 """
 
 from __future__ import annotations
@@ -23,35 +27,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorwatch.streaming.sinks import CSV_OPTIONS, read_csv_output
-from sensorwatch.streaming.snapshots import snapshot_versions
+from sensorwatch.streaming.snapshots import is_complete, snapshot_versions
 
 FILE_BYTES = 128 * 1024 * 1024
+_LIST = "name string, version int, needs string"
 
 
 def _folders(path: str, kind: str, versions: list[int]) -> list[str]:
     return [os.path.join(path, "_merged", kind, f"v={version}") for version in versions]
 
 
-def _merges(spark: SparkSession, path: str) -> list[int]:
-    return snapshot_versions(spark, os.path.join(path, "_merged", "rows"))
-
-
 def _name(file: str) -> str:
     return file.rpartition("/")[2]
 
 
-def merged_files(spark: SparkSession, path: str) -> set[str]:
-    """Names of the files whose rows have been merged; they are no longer read."""
-    merges = _merges(spark, path)
+def _state(spark: SparkSession, path: str) -> tuple[list[int], set[str]]:
+    """The merges that hold rows now, and the names of the files and merges whose rows were taken."""
+    merges = snapshot_versions(spark, os.path.join(path, "_merged", "rows"))
     if not merges:
-        return set()
-    return {row["name"] for row in spark.read.schema("name string").parquet(*_folders(path, "files", merges)).collect()}
+        return [], set()
+    entries = spark.read.schema(_LIST).parquet(*_folders(path, "files", merges)).collect()
+    unmet = {folder for folder in {entry["needs"] for entry in entries} if folder and not is_complete(spark, folder)}
+    void = {entry["version"] for entry in entries if entry["needs"] in unmet}
+    taken = {entry["name"] for entry in entries if entry["version"] not in void}
+    return [merge for merge in merges if merge not in void and f"v={merge}" not in taken], taken
+
+
+def merged_files(spark: SparkSession, path: str) -> set[str]:
+    """Names of the files whose rows have been merged or replaced; they are no longer read."""
+    return {name for name in _state(spark, path)[1] if not name.startswith("v=")}
 
 
 def current_files(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
     """What holds the output's rows now: folders of merged rows, and files that no merge took."""
-    merges = _merges(spark, path)
-    taken = merged_files(spark, path)
+    merges, taken = _state(spark, path)
     committed = map(unquote, spark.read.schema("line string").text(path).inputFiles())
     return _folders(path, "rows", merges), sorted(file for file in committed if _name(file) not in taken)
 
@@ -62,6 +71,18 @@ def read_merged_output(spark: SparkSession, path: str, schema: StructType) -> Da
     return read_csv_output(spark, folders + files, schema) if folders or files else spark.createDataFrame([], schema)
 
 
+def list_taken(spark: SparkSession, path: str, taken: list[str], needs: str | None = None) -> str:
+    """Name what a new merge takes from the output, and return the folder for its rows.
+
+    Nothing changes for readers until that folder is complete, and ``needs`` too if it is given.
+    """
+    attempts = snapshot_versions(spark, os.path.join(path, "_merged", "files"), complete=False)
+    version = attempts[-1] + 1 if attempts else 0
+    (names,), (rows,) = _folders(path, "files", [version]), _folders(path, "rows", [version])
+    spark.createDataFrame([(_name(item), version, needs) for item in taken], _LIST).coalesce(1).write.parquet(names)
+    return rows
+
+
 def merge_output(spark: SparkSession, path: str, schema: StructType, file_bytes: int = FILE_BYTES) -> int:
     """Merge all small files that no earlier merge took; return how many there were.
 
@@ -71,9 +92,6 @@ def merge_output(spark: SparkSession, path: str, schema: StructType, file_bytes:
     if not files:
         return 0
     size = spark.read.format("binaryFile").load(files).agg(F.sum("length")).first()[0]
-    attempts = snapshot_versions(spark, os.path.join(path, "_merged", "files"), complete=False)
-    version = attempts[-1] + 1 if attempts else 0
-    (names,), (rows,) = _folders(path, "files", [version]), _folders(path, "rows", [version])
-    spark.createDataFrame([(_name(file),) for file in files], "name string").coalesce(1).write.parquet(names)
+    rows = list_taken(spark, path, files)
     read_csv_output(spark, files, schema).coalesce(math.ceil(size / file_bytes)).write.options(**CSV_OPTIONS).csv(rows)
     return len(files)

@@ -14,6 +14,11 @@ def file_system(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    files, path = file_system(spark, os.path.join(folder, "_SUCCESS"))
+    return files.exists(path)
+
+
 def snapshot_versions(spark: SparkSession, root: str, complete: bool = True) -> list[int]:
     """Numbers of the snapshots under ``root`` (folders ``v=<number>``), by default only of those with _SUCCESS."""
     fs, jroot = file_system(spark, root)

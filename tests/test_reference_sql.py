@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from sensorwatch.plans import clean, crosscheck
+from sensorwatch.plans import clean, coincidence, crosscheck, payloads
 from sensorwatch.plans import detection as det
 from sensorwatch.plans import history as hist
 from sensorwatch.plans import profiles as prof
@@ -30,6 +30,8 @@ CASES = {
     "replay_offset_range": (det.replay_offset_range, det.REPLAYED_RECORDS_SQL),
     "clean_readings": (clean.clean_readings, clean.CLEAN_READINGS_SQL),
     "cross_checked_anomalies": (crosscheck.cross_checked_anomalies, crosscheck.CROSS_CHECKED_SQL),
+    "payload_schema_drift": (payloads.payload_schema_drift, payloads.PAYLOAD_FIELDS_SQL),
+    "co_anomalous_cities": (coincidence.co_anomalous_cities, coincidence.COINCIDING_ANOMALIES_SQL),
     "anomaly_counts_by_city": (hist.anomaly_counts_by_city, hist.CITY_VERDICT_COUNTS_SQL),
     "daily_anomaly_share": (hist.daily_anomaly_share, hist.DAILY_ANOMALY_SHARE_SQL),
     "window_stats": (hist.window_stats, hist.WINDOW_STATS_SQL),
