@@ -22,6 +22,7 @@ from sensorwatch.llm.words import Words, mix, slices, split_words
 SEED_WORDS = 5
 COVERAGE = 0.5
 BLOCK_WORDS = 1_000_000     # benchmark words held by a task at a time
+SEEDS_AT_ONCE = 1_000_000   # shared seeds that a task expands at a time
 
 
 def seeds(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -36,20 +37,31 @@ def seeds(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return at, mix(run[at])
 
 
-def tiles(item_at: np.ndarray, text_at: np.ndarray, size: int) -> list[tuple[int, int, int]]:
-    """Greedy tiling from seed pairs: ``(item position, text position, length)``, longest first.
+def matches(pair: np.ndarray, item_at: np.ndarray, text_at: np.ndarray, length: np.ndarray | int = 1) -> tuple[np.ndarray, ...]:
+    """Join seeds, or runs of ``length`` seeds, that follow each other in both texts of a pair.
 
-    Ties go to the earlier place in the item, then in the text.
+    Returns pair, item position, text position and number of seeds of every run, ordered by pair.
     """
-    order = np.lexsort((item_at, text_at - item_at))
-    i, d = item_at[order], (text_at - item_at)[order]
-    cuts = np.concatenate([[0], np.flatnonzero((np.diff(i) != 1) | (np.diff(d) != 0)) + 1, [len(i)]])
-    heap = [(-(hi - lo + size - 1), int(i[lo]), int(i[lo] + d[lo])) for lo, hi in zip(cuts[:-1], cuts[1:])]
+    order = np.lexsort((text_at, text_at - item_at, pair))
+    pair, item_at, text_at = pair[order], item_at[order], text_at[order]
+    length = np.broadcast_to(length, len(order))[order]
+    follows = (np.diff(pair) == 0) & (np.diff(text_at - item_at) == 0) & (text_at[1:] == (text_at + length)[:-1])
+    starts = np.flatnonzero(np.concatenate([[True], ~follows]))[:len(order)]
+    return pair[starts], item_at[starts], text_at[starts], np.add.reduceat(length, starts) if len(order) else length
+
+
+def tiles(item_at: np.ndarray, text_at: np.ndarray, length: np.ndarray, size: int) -> list[tuple[int, int, int]]:
+    """Greedy tiling from the runs of one pair: ``(item position, text position, words)``, longest first.
+
+    Ties go to the earlier place in the item, then in the text. Stops once the item has no room left.
+    """
+    heap = list(zip((-(length + size - 1)).tolist(), item_at.tolist(), text_at.tolist()))
     heapq.heapify(heap)
+    room = len(_spots(item_at, length, size))
     used_item: set[int] = set()
     used_text: set[int] = set()
     chosen = []
-    while heap:
+    while heap and room - len(used_item) >= size:
         length, a, b = heapq.heappop(heap)
         free = [k for k in range(-length) if a + k not in used_item and b + k not in used_text]
         if len(free) == -length:
@@ -66,6 +78,14 @@ def tiles(item_at: np.ndarray, text_at: np.ndarray, size: int) -> list[tuple[int
     return chosen
 
 
+def _spots(item_at: np.ndarray, length: np.ndarray, size: int) -> np.ndarray:
+    """Words of the item that any of the runs covers."""
+    change = np.zeros(int((item_at + length).max()) + size, np.int64)
+    np.add.at(change, item_at, 1)
+    np.add.at(change, item_at + length + size - 1, -1)
+    return np.flatnonzero(np.cumsum(change))
+
+
 def _covered(docs: DataFrame, items: pa.Table, size: int, coverage: float) -> DataFrame:
     words = split_words(items.column("text").combine_chunks())
     at, hashes = seeds(words, size)
@@ -86,20 +106,22 @@ def _covered(docs: DataFrame, items: pa.Table, size: int, coverage: float) -> Da
                 continue
             lo, where = lo[hit], where[hit]
             times = np.searchsorted(hashes, seen[hit], side="right") - lo
-            entry = np.repeat(lo - np.cumsum(times) + times, times) + np.arange(times.sum())
-            where = np.repeat(where, times)
-            pair = found.row[where] * len(names) + owner[entry]
-            order = np.argsort(pair, kind="stable")
-            pair, where, entry = pair[order], where[order], entry[order]
+            # A word repeated in both texts makes very many seeds but few runs, so seeds are joined piece by piece.
+            piece = (np.cumsum(times) - times) // SEEDS_AT_ONCE
+            runs = []
+            for part in np.split(np.arange(len(lo)), np.flatnonzero(np.diff(piece)) + 1):
+                n = times[part]
+                entry = np.repeat(lo[part] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                at = np.repeat(where[part], n)
+                runs.append(matches(found.row[at] * len(names) + owner[entry], place[entry], at))
+            pair, item_at, text_at, length = matches(*map(np.concatenate, zip(*runs))) if len(runs) > 1 else runs[0]
             cuts = np.concatenate([[0], np.flatnonzero(np.diff(pair)) + 1, [len(pair)]])
             out: list[tuple[int, int, float, int, int]] = []
             for a, b in zip(cuts[:-1], cuts[1:]):
                 doc, item = divmod(int(pair[a]), len(names))
-                spots = np.unique(place[entry[a:b]])
-                reach = size + np.minimum(np.diff(spots), size).sum()     # words that any tiling can cover
-                if reach < coverage * lengths[item]:
+                if len(_spots(item_at[a:b], length[a:b], size)) < coverage * lengths[item]:
                     continue
-                chosen = tiles(place[entry[a:b]], where[a:b], size)
+                chosen = tiles(item_at[a:b], text_at[a:b], length[a:b], size)
                 share = sum(t[2] for t in chosen) / lengths[item]
                 if share >= coverage:
                     out.append((doc, item, share, len(chosen), chosen[0][2]))

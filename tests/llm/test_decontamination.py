@@ -4,15 +4,64 @@ from __future__ import annotations
 
 import random
 
-from sensorwatch.llm.decontamination import contaminated, tiles
+import numpy as np
 
+from sensorwatch.llm.decontamination import contaminated, matches, tiles
 
-def test_tiles_take_the_longest_match_first():
-    import numpy as np
 
+def test_tiles_take_the_longest_match_first():
     # Items at 0-9 match the text at 20-29; a shorter match of 3-8 elsewhere overlaps and is left.
     item, text = np.array([0, 1, 2, 3, 4, 5, 3, 4]), np.array([20, 21, 22, 23, 24, 25, 50, 51])
-    assert tiles(item, text, 5) == [(0, 20, 10)]
+    _, *runs = matches(np.zeros(8, int), item, text)
+    assert tiles(*runs, 5) == [(0, 20, 10)]
+
+
+def _plain_tiles(item, text, size):
+    """Longest common stretch of unmarked words, over and over, by trying all places."""
+    item, text, found = list(item), list(text), []
+    while True:
+        best = (0, 0, 0)
+        for a in range(len(item)):
+            for b in range(len(text)):
+                n = 0
+                while a + n < len(item) and b + n < len(text) and item[a + n] is not None and item[a + n] == text[b + n]:
+                    n += 1
+                best = max(best, (n, -a, -b))
+        if best[0] < size:
+            return found
+        n, a, b = best[0], -best[1], -best[2]
+        found.append((a, b, n))
+        item[a:a + n], text[b:b + n] = [None] * n, [None] * n
+
+
+def test_tilings_equal_trying_all_places():
+    rng = random.Random(5)
+    for _ in range(200):
+        letters = "ab" if rng.random() < 0.5 else "abcde"
+        item, text = (rng.choices(letters, k=rng.randint(3, 25)) for _ in range(2))
+        seeds = [(a, b) for a in range(len(item) - 2) for b in range(len(text) - 2) if item[a:a + 3] == text[b:b + 3]]
+        if seeds:
+            item_at, text_at = map(np.array, zip(*seeds))
+            _, *runs = matches(np.zeros(len(seeds), int), item_at, text_at)
+            assert tiles(*runs, 3) == _plain_tiles(item, text, 3)
+
+
+def test_text_of_one_repeated_word(spark):
+    # 60,000 copies of one word share 18 million seeds with an item of 300 such words.
+    docs = spark.createDataFrame([(1, "spam " * 60_000), (2, "spam " * 140), (3, "spam " * 160)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "spam " * 300)], "item_id long, text string")
+    got = {r.doc_id: (r.n_tiles, r.longest_tile) for r in contaminated(docs, items).collect()}
+    assert got == {1: (1, 300), 3: (1, 160)}
+
+
+def test_pieces_of_seeds_join_to_the_same_runs():
+    rng = np.random.default_rng(3)
+    pair, item, text = (rng.integers(0, top, 3000) for top in (3, 20, 40))
+    pair, item, text = np.unique(np.stack([pair, item, text]), axis=1)
+    order = np.argsort(text, kind="stable")
+    parts = [matches(pair[p], item[p], text[p]) for p in np.array_split(order, 7)]
+    for joined, whole in zip(matches(*map(np.concatenate, zip(*parts))), matches(pair, item, text)):
+        assert joined.tolist() == whole.tolist()
 
 
 def test_passages_are_found_in_any_order(spark):
