@@ -174,11 +174,11 @@ def repaired_turns(turns: DataFrame) -> DataFrame:
     inserted = edits.where("added <> ''").select(
         "conv_id", "at", F.posexplode(F.split("added", "")).alias("place", "initial")).select(
         "conv_id", "at", "place", F.lit(None).cast("long").alias("turn"), F.lit(None).cast("string").alias("said_role"),
-        F.lit(None).cast("string").alias("fault"), F.lit("I").alias("edit"), names["initial"].alias("role"),
+        F.lit(None).cast("string").alias("fault"), F.lit("I").alias("edit"), names[F.col("initial")].alias("role"),
         F.lit("").alias("text"))
     e = edits.where("edit <> ''").select(F.col("conv_id").alias("c"), F.col("at").alias("a"), "edit", "initial")
     own = ordered.join(e, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("at") == F.col("a")))
-    role = F.when(F.col("edit") == "K", F.col("role")).when(F.col("edit") == "R", names["initial"])
+    role = F.when(F.col("edit") == "K", F.col("role")).when(F.col("edit") == "R", names[F.col("initial")])
     return own.select("conv_id", "at", F.lit(2 ** 31 - 1).alias("place"), "turn", F.col("role").alias("said_role"),
                       "fault", "edit", role.alias("role"), "text").unionByName(inserted)
 

@@ -68,3 +68,20 @@ def test_report_of_odd_conversations(spark):
     assert tuple(got[None])[1:] == (0, 0, 0, 0, 0, 2, "D", sha(""))
     assert tuple(got[4])[1:7] == (0, 0, 0, 1, 1, 2) and got[4]["audit"] == "KDK"
     assert repair_report(repaired_turns(turns.limit(0))).count() == 0
+
+
+def test_report_hashes_turns_given_another_role(spark):
+    # Turns made up for this test.
+    rows = [(1, 1, "user", "Hello."), (1, 2, "user", "Hi."),
+            (2, 1, "assistant", "One."), (2, 2, "user", "Two."), (2, 3, "assistant", "Three."), (2, 4, "user", "Four."),
+            (3, 1, "system", "Be kind."), (3, 2, "user", "Cut off")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    repaired = repaired_turns(turns)
+    got = {r["conv_id"]: r for r in repair_report(repaired).collect()}
+
+    def sha(*lines):
+        return hashlib.sha256("\n".join(lines).encode()).hexdigest()
+
+    assert got[1]["audit"] == "KR" and got[1]["repaired_sha256"] == sha("user:Hello.", "assistant:Hi.")
+    assert got[2]["audit"] == "DKKD" and got[2]["repaired_sha256"] == sha("user:Two.", "assistant:Three.")
+    assert repaired.where("edit IN ('R', 'I') AND role IS NULL").count() == 0
