@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorwatch import schema as S
-from sensorwatch.operators.detection import label
+from sensorwatch.operators.detection import detect, label
 from sensorwatch.operators.windows import window_stats
+from sensorwatch.plans import streams
 from sensorwatch.plans.clean import clean_readings
 from sensorwatch.plans.crosscheck import nearby_counts
 from sensorwatch.sources import tables
@@ -168,3 +169,10 @@ def test_output_that_cannot_start_stops_the_others(spark, sf0001, monkeypatch):
     with pytest.raises(RuntimeError, match="no such output"):
         jobs.start_detection(stream, os.path.join(root, "out"), os.path.join(root, "chk"), console=False)
     assert len(started) == 1 and not started[0].isActive
+
+
+def test_monitor_prints_its_rows_and_no_more(spark, sf0001, capsys):
+    rows = detect(read_message_folder(spark, sf0001, glob="sensor_messages.parquet"))
+    jobs.run_all([sinks.monitor(rows, trigger=NOW, num_rows=3)])
+    shown = capsys.readouterr().out
+    assert "Batch: 0" in shown and "only showing top 3 rows" in shown
