@@ -9,7 +9,7 @@ from sensorwatch import schema as S
 
 
 def read_landing(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
-                 stream: bool = True, skip_dirs: int = 0) -> DataFrame:
+                 stream: bool = True, skip_dirs: int = 0, packed: bool = False) -> DataFrame:
     """Lines of landed files with the fixed four-field schema (no inference), the file's path
     relative to ``folder`` and the 1-based line number.
 
@@ -17,14 +17,20 @@ def read_landing(spark: SparkSession, folder: str, max_files_per_trigger: int |
     files are small. Empty lines are skipped but still counted. ``skip_dirs`` leading folder
     levels (such as one folder per delivery) are left out of ``source_file``. A file stream takes
     every file once, across restarts.
+
+    Listing and opening millions of tiny files takes far longer than reading them. ``packed`` reads
+    Parquet files that hold many station files each: ``path``, relative as above, and ``value``, the text.
     """
     reader = spark.readStream if stream else spark.read
-    reader = reader.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    if packed:
+        reader = reader.format("parquet").schema("path string, value string")
+    else:
+        reader = reader.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(folder).select(F.col("value"), F.col("_metadata.file_path").alias("path"))
+    files = reader.load(folder).select(F.col("value"), F.col("path" if packed else "_metadata.file_path").alias("path"))
     root = folder.rstrip("/") + "/"
-    rel = F.substring_index(F.col("path"), root, -1) if not root.startswith("/") else \
+    rel = F.col("path") if packed else F.substring_index(F.col("path"), root, -1) if not root.startswith("/") else \
         F.regexp_extract(F.col("path"), "^(?:file:)?/*" + _escape(root.lstrip("/")) + "(.*)$", 1)
     if skip_dirs:
         rel = F.regexp_replace(rel, "^([^/]*/){%d}" % skip_dirs, "")

@@ -48,3 +48,18 @@ def test_dedupe_keeps_late_readings_and_drops_copies(spark):
                         ).write.mode("append").parquet(inbox)
         jobs.run_all([jobs.start_dedupe(detect(read_message_folder(spark, inbox)), out, checkpoint, trigger=sinks.AVAILABLE_NOW)])
     assert sorted(r.city for r in spark.read.parquet(out).collect()) == ["A", "B", "C", "D"]
+
+
+def test_packed_station_files_read_like_plain_ones(spark, tmp_path):
+    # Station files made up for this test.
+    line = '{"batch_id": "1", "city": "A", "temperature": %d.5, "timestamp": "2025-03-01T00:00:00"}'
+    files = {"d1/north/a.jsonl": f"{line % 1}\n\n{line % 2}\n", "d2/north/a.jsonl": f"\n{line % 50}\n"}
+    for name, text in files.items():
+        (tmp_path / "plain" / name).parent.mkdir(parents=True)
+        (tmp_path / "plain" / name).write_text(text)
+    spark.createDataFrame(list(files.items()), "path string, value string").write.parquet(str(tmp_path / "packed"))
+    plain = streams.landing_stream(spark, str(tmp_path / "plain"), skip_dirs=1)
+    packed = streams.landing_stream(spark, str(tmp_path / "packed"), skip_dirs=1, packed=True)
+    assert rows_of(packed) == rows_of(plain)
+    assert sorted((r["source_file"], r["line_no"], r["temperature"]) for r in packed.collect()) == [
+        ("north/a.jsonl", 1, 1.5), ("north/a.jsonl", 2, 50.5), ("north/a.jsonl", 3, 2.5)]
