@@ -140,8 +140,9 @@ def mixture_share_estimate(spark: SparkSession, tables_dir: str, settled: float
     by expectation maximisation over the city's distinct temperatures and their counts.
 
     Every round is a distributed aggregation per city; the per-city parameters are checkpointed
-    each round so the plan does not grow with the number of rounds. Rounds end when no city's share
-    moves by more than ``settled``.
+    each round so the plan does not grow with the number of rounds. They are joined by shuffling, since
+    a broadcast would bring those of all cities to the driver in every round. Rounds end when no city's
+    share moves by more than ``settled``.
     """
     values = _value_counts(spark, tables_dir, keys=("city",))
     names = ["cold", "normal", "hot"]
@@ -154,7 +155,7 @@ def mixture_share_estimate(spark: SparkSession, tables_dir: str, settled: float
     floor_sd = 0.05
     moved = 1.0
     while moved > settled:
-        joined = values.join(params.drop("n_readings"), "city")
+        joined = values.join(params.drop("n_readings", "moved").hint("shuffle_hash"), "city")
         dens = {}
         for k in names:
             sd = F.greatest(F.col(f"sd_{k}"), F.lit(floor_sd))
@@ -163,7 +164,7 @@ def mixture_share_estimate(spark: SparkSession, tables_dir: str, settled: float
         total = dens["cold"] + dens["normal"] + dens["hot"] + F.lit(1e-300)
         for k in names:
             joined = joined.withColumn(f"r_{k}", dens[k] / total * F.col("c"))
-        aggs = [F.sum("c").alias("n_readings")]
+        aggs = [F.sum("c").alias("n_readings"), *[F.max(f"w_{k}").alias(f"old_{k}") for k in names]]
         for k in names:
             aggs += [F.sum(f"r_{k}").alias(f"s_{k}"),
                      F.sum(F.col(f"r_{k}") * F.col("temperature")).alias(f"t_{k}"),
@@ -177,10 +178,9 @@ def mixture_share_estimate(spark: SparkSession, tables_dir: str, settled: float
             cols += [F.coalesce(mu, F.lit(0.0)).alias(f"mu_{k}"),
                      F.coalesce(F.sqrt(F.greatest(var, F.lit(0.0))), F.lit(floor_sd)).alias(f"sd_{k}"),
                      (s / F.col("n_readings")).alias(f"w_{k}")]
-        new = sums.select(*cols).checkpoint()
-        change = F.greatest(*[F.abs(F.col(f"new.w_{k}") - F.col(f"old.w_{k}")) for k in names])
-        moved = new.alias("new").join(params.alias("old"), "city").agg(F.max(change)).first()[0] or 0.0
-        params = new
+        cols.append(F.greatest(*[F.abs(F.col(f"s_{k}") / F.col("n_readings") - F.col(f"old_{k}")) for k in names]).alias("moved"))
+        params = sums.select(*cols).checkpoint()
+        moved = params.agg(F.max("moved")).first()[0] or 0.0
     return params.select(
         "city", "n_readings",
         F.col("w_normal").alias("share_normal"), F.col("w_hot").alias("share_hot"),

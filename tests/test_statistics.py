@@ -149,3 +149,15 @@ def test_daily_extremes_fold_spellings(spark, request, scale_fixture):
     for d, c, t in rows:
         want[(d, _fold(c, lower=False))].append(t)
     assert got == {k: (len(v), min(v), max(v)) for k, v in want.items()}
+
+
+def test_mixture_parameters_are_not_broadcast(spark, sf0001, monkeypatch):
+    plans, checkpoint = [], type(spark.range(1)).checkpoint
+
+    def kept(df, *args):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        return checkpoint(df, *args)
+
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", kept)
+    statistics.mixture_share_estimate(spark, sf0001, settled=0.5)
+    assert any("Join" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
