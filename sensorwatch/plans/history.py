@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,10 +49,22 @@ def hourly_city_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sliding_window_stats(spark: SparkSession, tables_dir: str, duration: str = "5 minutes",
                          slide: str = "1 minute") -> DataFrame:
-    """Per city, event-time windows of ``duration`` sliding every ``slide``."""
+    """Per city, event-time windows of ``duration`` sliding every ``slide``.
+
+    Readings are summed up over the pieces that windows consist of, and only these sums are copied into
+    every window that holds them.
+    """
     utc(spark)
-    out = _window_stats(labelled(spark, tables_dir), duration, ("city",), slide=slide)
-    return out.select("window_start", "window_end", "city", "n_readings", "n_anomalies", "avg_temperature")
+    piece = math.gcd(*[pd.Timedelta(length) // pd.Timedelta(microseconds=1) for length in (duration, slide)])
+    pieces = labelled(spark, tables_dir).where(F.col("timestamp").isNotNull()).groupBy(
+        F.window("timestamp", f"{piece} microseconds")["start"].alias("start"), "city").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("is_anomaly").alias("anomalies"),
+        F.count("temperature").alias("measured"), F.sum("temperature").alias("total"))
+    out = pieces.groupBy(F.window("start", duration, slide).alias("w"), "city").agg(
+        F.sum("n").alias("n_readings"), F.sum("anomalies").alias("n_anomalies"),
+        F.try_divide(F.sum("total"), F.sum("measured")).alias("avg_temperature"))
+    return out.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "city",
+                      "n_readings", "n_anomalies", "avg_temperature")
 
 
 def daily_city_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,10 @@ from __future__ import annotations
 
 import re
 
+from sensorwatch.operators.windows import window_stats
 from sensorwatch.plans import history, statistics
+from sensorwatch.plans.common import labelled
+from tests.conftest import rows_of
 
 
 def _plan_lines(df) -> list[str]:
@@ -50,3 +53,10 @@ def test_city_statistics_are_partially_aggregated_before_joining_back(spark, sf0
     assert any(re.search(r"ReadSchema: struct<partition:int,offset:bigint,city:string,temperature:double>", line)
                or re.search(r"FileScan parquet \[partition#\d+,offset#\d+,city#\d+,temperature#\d+\]", line)
                for line in lines)
+
+
+def test_sliding_windows_are_made_from_sums_of_their_pieces(spark, sf0001):
+    got = history.sliding_window_stats(spark, sf0001, "5 minutes", "2 minutes")
+    plain = window_stats(labelled(spark, sf0001), "5 minutes", slide="2 minutes").select(*got.columns)
+    assert rows_of(got) == rows_of(plain)
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 2
