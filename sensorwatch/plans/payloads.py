@@ -18,6 +18,17 @@ from sensorwatch.sources import tables
 from sensorwatch.streaming.snapshots import file_system
 
 
+def record_shapes(messages: DataFrame) -> DataFrame:
+    """One row per distinct record, with its ``shape``: the JSON type, a space and the name of each field.
+
+    Plain texts take much less memory than structs in the search for copies, which holds every record.
+    """
+    kinds = F.transform(payload_fields(F.col("value").cast("string")),
+                        lambda f: F.concat(json_type(f["value"]), F.lit(" "), f["key"]))
+    return messages.select("topic", "partition", "offset", "timestamp",
+                           F.array_sort(F.array_distinct(kinds)).alias("shape")).distinct()
+
+
 def payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every field name and JSON type that producers send, how many records hold it, and since when.
 
@@ -25,14 +36,13 @@ def payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     utc(spark)
     allow_repeated_names(spark)
-    kinds = F.transform(payload_fields(F.col("value").cast("string")),
-                        lambda f: F.struct(f["key"].alias("field"), json_type(f["value"]).alias("json_type")))
     # Most records have the same few shapes: copies go first, then whole shapes are counted.
-    records = tables.messages(spark, tables_dir).select(
-        "topic", "partition", "offset", "timestamp", F.array_sort(F.array_distinct(kinds)).alias("shape")).distinct()
-    shapes = records.groupBy("shape").agg(
+    shapes = record_shapes(tables.messages(spark, tables_dir)).groupBy("shape").agg(
         F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
-    return (shapes.select(F.inline("shape"), "n", "first", "last").groupBy("field", "json_type")
+    fields = shapes.select(F.explode("shape").alias("kind"), "n", "first", "last").select(
+        F.expr("substring(kind, locate(' ', kind) + 1)").alias("field"), F.substring_index("kind", " ", 1).alias("json_type"),
+        "n", "first", "last")
+    return (fields.groupBy("field", "json_type")
             .agg(F.sum("n").alias("n_records"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
             .select("field", "json_type", F.col("field").isin(READING_FIELDS).alias("in_schema"),
                     "n_records", "first_seen", "last_seen"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sensorwatch.functions.cities import fold_city_text
 from sensorwatch.functions.readings import payload
 from sensorwatch.functions.fields import allow_repeated_names, repaired_payload
-from sensorwatch.plans.payloads import rescue_bad_messages
+from sensorwatch.plans.payloads import record_shapes, rescue_bad_messages
 from sensorwatch.plans.rekeying import rekey_topic
 from sensorwatch.sources import tables
 from tests.conftest import data_root, rows_of
@@ -95,3 +95,10 @@ def test_topic_keyed_by_city(spark):
         same.sort(key=lambda row: row["offset"])
         order = [(row["timestamp"], row["source_partition"], row["source_offset"]) for row in same]
         assert order == sorted(order)
+
+
+def test_record_shapes_are_plain_texts(spark):
+    # Records made up for this test.
+    rows = spark.sql("""SELECT 't' AS topic, 0 AS partition, 1L AS offset, timestamp'2025-03-01' AS timestamp,
+        encode('{"a b": 1, "city": null}', 'UTF-8') AS value FROM range(2)""")
+    assert [r["shape"] for r in record_shapes(rows).collect()] == [["null city", "number a b"]]
