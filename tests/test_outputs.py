@@ -176,3 +176,9 @@ def test_monitor_prints_its_rows_and_no_more(spark, sf0001, capsys):
     jobs.run_all([sinks.monitor(rows, trigger=NOW, num_rows=3)])
     shown = capsys.readouterr().out
     assert "Batch: 0" in shown and "only showing top 3 rows" in shown
+
+
+def test_readings_are_written_in_files_of_bounded_size(spark, sf0001, monkeypatch):
+    monkeypatch.setitem(sinks.WRITE_OPTIONS, "maxRecordsPerFile", "1000")
+    got = streams.detection_backfill(spark, sf0001)
+    assert len(got.inputFiles()) >= got.count() / 1000 > 1
