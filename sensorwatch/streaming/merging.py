@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sensorwatch.streaming.sinks import CSV_OPTIONS, read_csv_output
+from sensorwatch.streaming.sinks import WRITE_OPTIONS, read_csv_output
 from sensorwatch.streaming.snapshots import is_complete, snapshot_versions
 
 FILE_BYTES = 128 * 1024 * 1024
@@ -93,5 +93,5 @@ def merge_output(spark: SparkSession, path: str, schema: StructType, file_bytes:
         return 0
     size = spark.read.format("binaryFile").load(files).agg(F.sum("length")).first()[0]
     rows = list_taken(spark, path, files)
-    read_csv_output(spark, files, schema).coalesce(math.ceil(size / file_bytes)).write.options(**CSV_OPTIONS).csv(rows)
+    read_csv_output(spark, files, schema).coalesce(math.ceil(size / file_bytes)).write.options(**WRITE_OPTIONS).csv(rows)
     return len(files)

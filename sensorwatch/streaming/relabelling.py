@@ -9,7 +9,7 @@ from sensorwatch import schema as S
 from sensorwatch.operators.detection import label
 from sensorwatch.plans.common import materialise
 from sensorwatch.streaming.merging import current_files, list_taken, read_merged_output
-from sensorwatch.streaming.sinks import CSV_OPTIONS
+from sensorwatch.streaming.sinks import WRITE_OPTIONS
 
 CHANGED = ["batch_id", "city", "temperature", "timestamp", "old_type", "anomaly_type", "anomaly_details"]
 
@@ -35,9 +35,9 @@ def relabel_outputs(spark: SparkSession, readings: str, anomalies: str, low: flo
     former = read_merged_output(spark, anomalies, S.ANOMALIES).observe(listed, F.count(F.lit(1)).alias("n"))
     kept = label(former, low=low, high=high, unit=unit).select(*columns)
     added = changed.where(F.col("old_type") == S.NORMAL).select(*columns)
-    kept.unionByName(added).where("is_anomaly").select(*S.ANOMALY_COLUMNS).write.options(**CSV_OPTIONS).csv(new_anomalies)
+    kept.unionByName(added).where("is_anomaly").select(*S.ANOMALY_COLUMNS).write.options(**WRITE_OPTIONS).csv(new_anomalies)
     if before.get["n"] != listed.get["n"]:
         raise ValueError(f"the outputs hold {before.get['n']} and {listed.get['n']} anomalies: "
                          "let the detection job bring both to the same message first")
-    new.select(*columns).write.options(**CSV_OPTIONS).csv(new_readings)
+    new.select(*columns).write.options(**WRITE_OPTIONS).csv(new_readings)
     return changed.select(*CHANGED)
