@@ -151,16 +151,28 @@ def train_quality(docs: DataFrame, labels: DataFrame, fold: Column, rows: int =
                 "weight": pa.array([weight[a:b].astype(np.float32).tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
                 "stats": pa.array([s.tobytes() for s in stats], pa.binary())})
 
-    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(chosen, "doc_id").mapInArrow(
-        run, "doc_id long, label int, bucket binary, weight binary, stats binary").toArrow()
-    if not found.num_rows:
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [batch for batch in batches if batch.num_rows]
+        if not found:
+            return
+        found = pa.Table.from_batches(found)
+        # Views of the received table, in order of the ids, so that the sample is held once.
+        order = np.argsort(found.column("doc_id").to_numpy(), kind="stable")
+        samples = [(np.frombuffer(b.as_buffer(), np.int16), np.frombuffer(w.as_buffer(), np.float32))
+                   for b, w in zip(found.column("bucket"), found.column("weight"))]
+        stats = np.stack([np.frombuffer(s, np.float64) for s in found.column("stats").to_pylist()])[order]
+        machine = fit_machine([samples[i] for i in order], stats, found.column("label").to_numpy()[order].astype(np.float64))
+        yield pa.record_batch({"bias": pa.array([float(machine.bias)]), **{
+            name: pa.array([getattr(machine, name).tobytes()], pa.binary()) for name in ("edges", "weight", "factor")}})
+
+    # The sample is bounded and one task fits the model, so that only the model reaches the driver.
+    fitted = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(chosen, "doc_id").mapInArrow(
+        run, "doc_id long, label int, bucket binary, weight binary, stats binary").repartition(1).mapInArrow(
+        fit, "bias double, edges binary, weight binary, factor binary").collect()
+    if not fitted:
         return None
-    # Views of the received table, in order of the ids, so that the driver holds the sample once.
-    order = np.argsort(found.column("doc_id").to_numpy(), kind="stable")
-    samples = [(np.frombuffer(b.as_buffer(), np.int16), np.frombuffer(w.as_buffer(), np.float32))
-               for b, w in zip(found.column("bucket"), found.column("weight"))]
-    stats = np.stack([np.frombuffer(s, np.float64) for s in found.column("stats").to_pylist()])[order]
-    return fit_machine([samples[i] for i in order], stats, found.column("label").to_numpy()[order].astype(np.float64))
+    edges, weight, factor = (np.frombuffer(fitted[0][name]) for name in ("edges", "weight", "factor"))
+    return Machine(edges.reshape(-1, RANGES - 1), fitted[0]["bias"], weight, factor.reshape(len(weight), -1))
 
 
 def quality_scores(docs: DataFrame, machine: Machine | None) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from sensorwatch.llm import quality
 from sensorwatch.llm.language_model import score_texts
 from sensorwatch.llm.quality import quality_scores, train_quality
 from sensorwatch.llm.toxicity import letter_model, toxicity_scores, train_toxicity
@@ -92,3 +95,15 @@ def test_language_model_beats_word_frequencies(spark):
     empty = next(r for r in got if r.doc_id == 9001)
     assert (empty.n_tokens, empty.n_known) == (1, 1) and empty.score < 0
     assert score_texts(docs.limit(0)).count() == 0
+
+
+def test_the_quality_model_is_fitted_in_a_task(spark, monkeypatch):
+    def fit(samples, stats, labels):
+        return quality.Machine(np.zeros((stats.shape[1], quality.RANGES - 1)), float(os.getpid()), np.zeros(2), np.zeros((2, 3)))
+
+    monkeypatch.setattr(quality, "fit_machine", fit)
+    docs = spark.createDataFrame([(1, "some words"), (2, "more words")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, quality int")
+    machine = train_quality(docs, labels, F.lit(True))
+    assert machine.factor.shape == (2, 3)
+    assert machine.bias != os.getpid()
