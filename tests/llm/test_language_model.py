@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from sensorwatch.llm import language_model
 from sensorwatch.llm.language_model import score_texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -49,3 +52,15 @@ def test_a_score_depends_on_its_own_text_only(spark):
 
     every, few = scores(train + held), scores(held[:3][::-1] + train)
     assert all(math.isclose(every[i], few[i], rel_tol=1e-6) for i in few)
+
+
+def test_the_bit_model_is_fitted_in_a_task(spark, monkeypatch):
+    def fit(counts):
+        own = np.array([os.getpid(), counts.sum()])
+        return language_model.BitModel(own, own, own, own, own)
+
+    monkeypatch.setattr(language_model, "fit_bits", fit)
+    docs = spark.createDataFrame([("two words", True), ("left out", False), (None, True)], "text string, trains boolean")
+    model, occurrences = language_model.train_bits(language_model.count_codes(docs, np.zeros(0, np.uint64)))
+    assert model.weights[0] != os.getpid()
+    assert model.weights[1] == occurrences.sum() == 4      # two words and two ends
