@@ -24,12 +24,12 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from sensorwatch.streaming.sinks import WRITE_OPTIONS, read_csv_output
 from sensorwatch.streaming.snapshots import is_complete, snapshot_versions
 
-FILE_BYTES = 128 * 1024 * 1024
+FILE_BYTES = 50 * 1024 * 1024     # about what the record limit of an output file allows
 _LIST = "name string, version int, needs string"
 
 
@@ -86,12 +86,14 @@ def list_taken(spark: SparkSession, path: str, taken: list[str], needs: str | No
 def merge_output(spark: SparkSession, path: str, schema: StructType, file_bytes: int = FILE_BYTES) -> int:
     """Merge all small files that no earlier merge took; return how many there were.
 
-    The number of new files follows from the size of the data, ``file_bytes`` each.
+    The number of new files follows from the size of the data, ``file_bytes`` each. Values are copied as
+    the text they were written as, since reading and formatting times costs more than the copy.
     """
     _, files = current_files(spark, path)
     if not files:
         return 0
     size = spark.read.format("binaryFile").load(files).agg(F.sum("length")).first()[0]
     rows = list_taken(spark, path, files)
-    read_csv_output(spark, files, schema).coalesce(math.ceil(size / file_bytes)).write.options(**WRITE_OPTIONS).csv(rows)
+    texts = StructType([StructField(name, StringType()) for name in schema.names])
+    read_csv_output(spark, files, texts).coalesce(math.ceil(size / file_bytes)).write.options(**WRITE_OPTIONS).csv(rows)
     return len(files)

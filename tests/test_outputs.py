@@ -9,6 +9,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from sensorwatch import schema as S
 from sensorwatch.operators.detection import detect, label
@@ -182,3 +183,14 @@ def test_readings_are_written_in_files_of_bounded_size(spark, sf0001, monkeypatc
     monkeypatch.setitem(sinks.WRITE_OPTIONS, "maxRecordsPerFile", "1000")
     got = streams.detection_backfill(spark, sf0001)
     assert len(got.inputFiles()) >= got.count() / 1000 > 1
+
+
+def test_a_merge_copies_values_as_they_were_written(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="merge-"), "out")
+    rows = [("21.50", "two\nlines"), ("-0.10", ""), (None, None), ("7", 'a "name"')]
+    spark.createDataFrame(rows, "temperature string, city string").repartition(3).write.options(**sinks.CSV_OPTIONS).csv(path)
+    typed = StructType([StructField("temperature", DoubleType()), StructField("city", StringType())])
+    assert merge_output(spark, path, typed) >= 1
+    texts = StructType([StructField(name, StringType()) for name in typed.names])
+    assert {tuple(row) for row in read_merged_output(spark, path, texts).collect()} == set(rows)
+    assert {row.temperature for row in read_merged_output(spark, path, typed).collect()} == {21.5, -0.1, None, 7.0}
