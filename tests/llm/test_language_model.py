@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from sensorwatch.llm import language_model
@@ -64,3 +65,40 @@ def test_the_bit_model_is_fitted_in_a_task(spark, monkeypatch):
     model, occurrences = language_model.train_bits(language_model.count_codes(docs, np.zeros(0, np.uint64)))
     assert model.weights[0] != os.getpid()
     assert model.weights[1] == occurrences.sum() == 4      # two words and two ends
+
+
+def test_phrases_of_any_words_are_learned(spark):
+    rng = random.Random(12)
+    words = [f"wort{i}" for i in range(3000)]
+    known = [rng.sample(words, 4) for _ in range(300)]
+    train = [(i, " ".join(w for _ in range(30) for w in [*rng.choice(known), rng.choice(words)]), True) for i in range(300)]
+    held = [[w for phrase in rng.sample(known, 30) for w in phrase] for _ in range(20)]
+    mixed = [rng.sample(text, len(text)) for text in held]
+    rows = train + [(1000 + i, " ".join(text), False) for i, text in enumerate(held + mixed)]
+    score = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, trains boolean")).collect()}
+    assert all(score[1000 + i] > 0.6 * score[1020 + i] for i in range(20))
+
+
+def test_followers_equal_a_plain_count_of_other_occurrences():
+    rng = random.Random(13)
+    texts = [[rng.choice("abcdefgh") for _ in range(rng.randint(0, 30))] for _ in range(60)]
+    trains = np.array([i % 4 > 0 for i in range(60)])
+    split = language_model.split_words(pa.array([" ".join(t) for t in texts]))
+    got = language_model.follow(language_model.phrases(split, trains, np.zeros(0, np.uint64)))
+    tokens = [(i, (["", "", *t][j], ["", "", *t][j + 1]), w) for i, t in enumerate(texts) for j, w in enumerate(t)]
+    tokens += [(i, tuple(["", "", *t][-2:]), None) for i, t in enumerate(texts)]
+    left, added = np.ones(len(tokens)), np.zeros(len(tokens))
+    for size in (2, 1):
+        every = Counter(c[-size:] for i, c, _ in tokens if trains[i])
+        same = Counter((c[-size:], w) for i, c, w in tokens if trains[i])
+        others = [(int(every[c[-size:]] - trains[i]), int(same[c[-size:], w] - trains[i])) for i, c, w in tokens]
+        seen, right = Counter(), Counter()
+        for (i, _, _), (n, k) in zip(tokens, others):
+            seen[(n + 1).bit_length()] += int(trains[i])
+            right[(n + 1).bit_length()] += int(trains[i] and k > 0)
+        for at, (n, k) in enumerate(others):
+            level = (n + 1).bit_length()
+            trust = min(right[level] / (seen[level] + 2), 0.99) if n else 0
+            added[at] += left[at] * trust * k / max(n, 1)
+            left[at] *= 1 - trust
+    assert np.allclose(got, np.stack([left, added], axis=1), atol=1e-3)
