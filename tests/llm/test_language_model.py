@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -102,3 +103,22 @@ def test_followers_equal_a_plain_count_of_other_occurrences():
             added[at] += left[at] * trust * k / max(n, 1)
             left[at] *= 1 - trust
     assert np.allclose(got, np.stack([left, added], axis=1), atol=1e-3)
+
+
+def test_looking_up_phrases_holds_little_more_than_the_keys():
+    keys = np.random.default_rng(14).integers(0, 2**64, 2_000_000, dtype=np.uint64)
+    tracemalloc.start()
+    try:
+        language_model.follow(keys)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 * keys.nbytes
+
+
+def test_repeated_rows_with_and_without_ids_are_scored_each(spark):
+    rows = [(1, "one two three", True)] * 3 + [(None, "one two four", False)] * 2 + [(None, None, None), (1, "one two", False)]
+    got = score_texts(spark.createDataFrame(rows, "doc_id long, text string, trains boolean")).collect()
+    assert sorted((r.doc_id or 0, r.trains, r.n_tokens, r.n_known, r.train_tokens) for r in got) == (
+        [(0, False, 1, 1, 12)] + [(0, False, 4, 3, 12)] * 2 + [(1, False, 3, 3, 12)] + [(1, True, 4, 4, 12)] * 3)
+    assert len({(r.doc_id, r.trains, r.n_tokens, round(r.score, 9), round(r.base_score, 9)) for r in got}) == 4
